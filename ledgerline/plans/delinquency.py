@@ -391,3 +391,58 @@ def report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     as_of = report_as_of(F.col("run_date"))
     return runs.select("run_date", as_of.alias("as_of"), as_of.alias("daily_date"),
                        month_start(F.col("run_date")).alias("historical_date"))
+
+
+# ---------------------------------------------------------------- loads into snapshot tables
+
+
+def load_snapshot(spark: SparkSession, base_dir: str, upload_type: str, run_date, table: str,
+                  location: str) -> DataFrame:
+    """Compute a run's snapshot and replace its slice of ``table``.
+
+    ``upload_type`` is 'daily' (slice labelled by the report date) or
+    'historical' (slice labelled by the first of the run month); any other
+    type is rejected before anything is read.
+    """
+    from ..sources.sinks import replace_slice
+
+    as_of, label = snapshot_label(upload_type, L.to_date(run_date))
+    snap = snapshot(spark, *_tables(spark, base_dir), as_of).withColumn("date", F.lit(label))
+    replace_slice(spark, table, snap, location, label)
+    return spark.table(table).where(F.col("date") == F.lit(label))
+
+
+def backfill_snapshots(spark: SparkSession, base_dir: str, dates: Sequence, table: str, location: str,
+                       replace: bool = False) -> list[dt.date]:
+    """Write the snapshot of each report date as its own slice of ``table``.
+
+    Dates whose slice already exists are skipped unless ``replace``; the rest
+    are computed in one plan and committed in one write, so a stopped run
+    leaves only whole slices and a restart does just the missing dates.
+    Returns the dates written.
+    """
+    from ..sources.sinks import ensure_partitioned_table, replace_slice, slices_present
+
+    wanted = L.normalise_dates(dates)
+    _check_weekdays(wanted)
+    todo = wanted if replace else [d for d in wanted if d not in slices_present(spark, table)]
+    if not todo:
+        return []
+    series = snapshot_series(spark, *_tables(spark, base_dir), todo)
+    ensure_partitioned_table(spark, table, series, location, "date")
+    view = f"_backfill_{table}"
+    series.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in SNAPSHOT_COLUMNS if c != "date")
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`date`) SELECT {cols}, `date` FROM {view}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        spark.catalog.dropTempView(view)
+    # A date without active loans produced no partition; replace its slice explicitly.
+    written = slices_present(spark, table)
+    for d in todo:
+        if d not in written:
+            replace_slice(spark, table, series.where(F.lit(False)), location, d)
+    return todo
