@@ -128,23 +128,25 @@ def chi2_upper(x: float, df: float) -> float | None:
 
 
 def ncx2_cdf(x: float, df: float, nc: float) -> float:
-    """CDF of the non-central chi-square as a Poisson mixture of central ones."""
+    """CDF of the non-central chi-square as a Poisson mixture of central ones,
+    summed over the Poisson terms within 12 standard deviations of the mode.
+    Central CDFs of successive terms follow P(a + 1, y) = P(a, y) - y^a e^-y / Gamma(a + 1)."""
     if nc <= 0:
         return 1.0 - gammainc_upper(df / 2.0, x / 2.0)
-    half = nc / 2.0
-    k0 = int(half)
+    if x <= 0:
+        return 0.0
+    half, y = nc / 2.0, x / 2.0
+    spread = int(12 * math.sqrt(half) + 20)
+    lo, hi = max(0, int(half) - spread), int(half) + spread
+    a = df / 2.0 + lo
+    p = 1.0 - gammainc_upper(a, y)
     total = 0.0
-    for direction in (1, -1):
-        k = k0 if direction == 1 else k0 - 1
-        while k >= 0:
-            w = math.exp(-half + k * math.log(half) - math.lgamma(k + 1)) if half > 0 else float(k == 0)
-            term = w * (1.0 - gammainc_upper(df / 2.0 + k, x / 2.0))
-            total += term
-            if w < 1e-14 and abs(k - k0) > 5:
-                break
-            k += direction
-            if k > k0 + 100000:
-                break
+    for k in range(lo, hi + 1):
+        w = math.exp(-half + k * math.log(half) - math.lgamma(k + 1))
+        total += w * p
+        p -= math.exp(a * math.log(y) - y - math.lgamma(a + 1))
+        p = max(p, 0.0)
+        a += 1.0
     return min(max(total, 0.0), 1.0)
 
 
@@ -159,7 +161,7 @@ def rmsea_interval(chisq: float, df: float, n: float, level: float = 0.90) -> tu
         if ncx2_cdf(chisq, df, 0.0) < target:
             return 0.0
         lo, hi = 0.0, max(10.0, chisq * 4 + 100)
-        for _ in range(200):
+        for _ in range(60):
             mid = (lo + hi) / 2
             if ncx2_cdf(chisq, df, mid) > target:
                 lo = mid
