@@ -1,9 +1,10 @@
 """Business calendar: observed US federal holidays, business-day counts, report dates.
 
-The holiday calendar is a small date dimension generated by Spark from rules, one
-row per day of the requested span. Its size is bounded by the span in days (about
-4,400 rows for 2009-2020), so joining it by broadcast is safe whatever the size of
-the ledgers.
+The holiday calendar is generated by Spark from one rule table, one row per
+observed holiday of the requested span. Business-day counts use a closed-form
+weekday count less the holidays in range, taken from a literal array of the
+span's holidays (eleven a year, bounded by the span and not by any data), so no
+join or per-loan loop is needed however large the ledgers grow.
 """
 
 from __future__ import annotations
@@ -89,25 +90,52 @@ def holiday_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.da
             .select("holiday_date", "holiday"))
 
 
-def business_day_index(spark: SparkSession, start: str, end: str | Column) -> DataFrame:
-    """One row per calendar day in [start, end] with ``bd_cum``, the number of
-    Monday-Friday non-holiday days from ``start`` up to and including that day.
-
-    The count of business days in [a, b] is then ``bd_cum(b) - bd_cum(a - 1)``,
-    two equi-joins against this bounded table instead of a loop per loan.
-    """
-    from pyspark.sql import Window
-
-    end_col = end if isinstance(end, Column) else F.to_date(F.lit(str(end)))
-    holidays = holiday_calendar(spark, start, end_col).select("holiday_date").distinct()
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(str(start))), end_col)).alias("day"))
-    flagged = (days.join(F.broadcast(holidays), days.day == holidays.holiday_date, "left")
-               .select("day", ((weekday(F.col("day")) < 5) & F.col("holiday_date").isNull())
-                       .cast("int").alias("is_bd")))
-    # Single-partition running sum over a table bounded by the number of days in the span.
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.select("day", F.sum("is_bd").over(w).cast("int").alias("bd_cum"))
+def holiday_dates(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Observed holiday dates in [start, end] from the same rule table, for use as
+    a literal array in expressions. The list is bounded by the span in years
+    (eleven a year), not by any data."""
+    out = []
+    for year in range(start.year - 1, end.year + 2):
+        for name, month, rule in HOLIDAY_RULES:
+            if rule[0] == "fixed":
+                if name == "Juneteenth" and year < JUNETEENTH_FROM_YEAR:
+                    continue
+                day = dt.date(year, month, rule[1])
+                if day.weekday() == 5:
+                    day -= dt.timedelta(days=1)
+                elif day.weekday() == 6:
+                    day += dt.timedelta(days=1)
+            elif rule[0] == "nth":
+                _, wanted, n = rule
+                first = dt.date(year, month, 1)
+                day = first + dt.timedelta(days=(wanted - first.weekday()) % 7 + 7 * (n - 1))
+            else:
+                _, wanted = rule
+                nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
+                last = nxt - dt.timedelta(days=1)
+                day = last - dt.timedelta(days=(last.weekday() - wanted) % 7)
+            if start <= day <= end:
+                out.append(day)
+    return sorted(set(out))
+
+
+# A Monday, used as the origin of weekday counts.
+_MONDAY = dt.date(1970, 1, 5)
+
+
+def _weekdays_before(d: Column) -> Column:
+    """Number of Monday-Friday dates from the origin Monday up to (excluding) ``d``."""
+    n = F.datediff(d, F.lit(_MONDAY))
+    return F.floor(n / 7) * 5 + F.least(F.pmod(n, F.lit(7)), F.lit(5))
+
+
+def business_days_between(start: Column, end: Column, holidays: list[dt.date]) -> Column:
+    """Monday-Friday dates in [start, end], both included, less the given
+    (weekday) holidays: a closed form plus a scan of a bounded literal array."""
+    weekdays = _weekdays_before(F.date_add(end, 1)) - _weekdays_before(start)
+    hol = F.array(*[F.lit(h) for h in holidays]) if holidays else F.array().cast("array<date>")
+    inside = F.size(F.filter(hol, lambda h: (h >= start) & (h <= end)))
+    return (weekdays - inside).cast("int")
 
 
 def report_as_of(run_date: Column) -> Column:

@@ -117,6 +117,14 @@ def paid_series(bank: DataFrame, adj: DataFrame, dates: Sequence) -> DataFrame:
     """
     dates = normalise_dates(dates)
     buckets = ledger_buckets(bank, adj, dates)
+    if len(dates) == 1:
+        # One report date: the bucket totals are the totals; no running sums needed.
+        return buckets.select(
+            F.col("bucket").alias("as_of"), "loan_id",
+            F.coalesce("bank_amt", F.lit(0)).cast(PAID).alias("bank_net"),
+            F.coalesce("adj_amt", F.lit(0)).cast(PAID).alias("adj_net"),
+            F.coalesce("adj_conv_amt", F.lit(0)).cast(PAID).alias("adj_net_conv"),
+            "bank_rows", "adj_rows", "adj_conv_rows", F.col("bank_date").alias("first_bank_date"))
     w = Window.partitionBy("loan_id").orderBy("bucket")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = buckets.select(

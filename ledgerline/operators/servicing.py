@@ -40,11 +40,11 @@ def owed_adjusted(rnk: Column, owed: Column, fee: Column, carried: Column, inter
 
 
 def elapsed_dues(start_date: Column, first_bank: Column, as_of: Column, weekly: Column,
-                 bd_as_of: Column, bd_before_start: Column) -> tuple[Column, Column]:
+                 business_days: Column) -> tuple[Column, Column]:
     """(days, weeks): business days for daily loans, weekly dues for weekly loans;
     both 0 when payments start after ``as_of``, before 2011 or never reached the bank."""
     zero = (start_date > as_of) | (start_date < F.lit(COUNTING_START).cast("date")) | first_bank.isNull()
-    days = F.when(weekly, F.lit(None)).when(zero, F.lit(0)).otherwise(bd_as_of - bd_before_start)
+    days = F.when(weekly, F.lit(None)).when(zero, F.lit(0)).otherwise(business_days)
     weeks = F.when(~weekly, F.lit(None)).when(zero, F.lit(0)).otherwise(weeks_due(start_date, as_of))
     return days.cast("int"), weeks.cast("int")
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import banding as B
-from ..functions.calendar import business_day_index, month_start, report_as_of_py
+from ..functions.calendar import business_days_between, holiday_dates, month_start, report_as_of_py
 from ..functions.text import lenient_date
 from ..operators import ledger as L
 from ..operators import servicing as S
@@ -103,17 +103,13 @@ def snapshot_series(spark: SparkSession, loans: DataFrame, bank: DataFrame, adj:
     paid = F.coalesce(F.col("paid_restated"), F.col("paid_amt_to_date")).cast(L.PAID)
     x = x.withColumn("paid_final", paid)
 
-    # Business-day counts from a broadcast running-count calendar (one row per day).
-    cal = business_day_index(spark, "2010-12-31", F.lit(max(dates)))
-    cal_as_of = cal.select(F.col("day").alias("as_of"), F.col("bd_cum").alias("bd_as_of"))
-    cal_start = cal.select(F.col("day").alias("bd_day"), F.col("bd_cum").alias("bd_before_start"))
-    x = (x.join(F.broadcast(cal_as_of), "as_of", "left")
-         .join(F.broadcast(cal_start), F.date_sub(F.col("start_date"), 1) == F.col("bd_day"), "left"))
-
+    # Business days: closed-form weekday count less the holidays of the span,
+    # a literal array bounded by the number of years covered.
+    holidays = holiday_dates(dt.date.fromisoformat(S.COUNTING_START), max(dates))
     x = x.withColumn("payment_type", F.lower("payment_schedule"))
     weekly = F.coalesce(F.col("payment_type") == "weekly", F.lit(False))
-    days, weeks = S.elapsed_dues(F.col("start_date"), F.col("first_bank_date"), F.col("as_of"), weekly,
-                                 F.col("bd_as_of"), F.coalesce(F.col("bd_before_start"), F.lit(0)))
+    bdays = business_days_between(F.col("start_date"), F.col("as_of"), holidays)
+    days, weeks = S.elapsed_dues(F.col("start_date"), F.col("first_bank_date"), F.col("as_of"), weekly, bdays)
     x = x.withColumn("weekly", weekly).withColumn("days", days).withColumn("weeks", weeks)
 
     expected = S.expected_amount(F.col("daily_payment"), F.col("days"), F.col("weeks"), F.col("weekly"))
