@@ -27,12 +27,19 @@ def ensure_partitioned_table(spark: SparkSession, name: str, df: DataFrame, loca
     """Declare a Parquet table at ``location`` partitioned by ``partition_col``
     with the columns of ``df`` (the partition column last)."""
     _check_name(name)
+    if spark.catalog.tableExists(name):
+        return
     cols = [f for f in df.schema.fields if f.name != partition_col]
     part = next(f for f in df.schema.fields if f.name == partition_col)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols + [part])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet "
               f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+    # A table registered over slices written by an earlier run: pick up its partitions.
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    except Exception as exc:
+        if "does not exist" not in str(exc):
+            raise
 
 
 def replace_slice(spark: SparkSession, name: str, df: DataFrame, location: str, slice_date: dt.date,
