@@ -294,7 +294,7 @@ class CfaModel:
         for fa, fb in self.phi_idx:
             mi = self.marker[fa][0]
             theta.append(0.5 * s[mi, mi] if fa == fb else 0.0)
-        theta += list(0.5 * np.diag(s))
+        theta += list(np.maximum(0.5 * np.diag(s), 1e-2))
         return np.array(theta, dtype=float)
 
 
@@ -322,7 +322,10 @@ def fit_cfa(model: CfaModel, s: np.ndarray, n: int, max_iter: int = 2000, lower:
     mu = 1e-3
     for _ in range(max_iter):
         sig = model.sigma(theta)
-        inv = np.linalg.inv(sig)
+        try:
+            inv = np.linalg.inv(sig)
+        except np.linalg.LinAlgError:
+            break
         d = model.derivatives(theta)
         w = np.einsum("ab,kbc->kac", inv, d)
         info = np.einsum("iab,jba->ij", w, w)
@@ -391,6 +394,15 @@ CFA_SCHEMA = ("form string, grp string, model string, lhs string, op string, rhs
 
 
 def _fit_rows(form, grp, name, model, s, n):
+    try:
+        np.linalg.cholesky(s)
+        singular = n <= model.p
+    except np.linalg.LinAlgError:
+        singular = True
+    if singular:
+        # Too few complete respondents for this item set: no fit can be made.
+        return [(form, grp, name, key, "fit", None, val, None, None)
+                for key, val in (("n", float(n)), ("n_items", float(model.p)), ("converged", 0.0))]
     theta, f_min, converged, se = fit_cfa(model, s, n)
     lam, phi, psi = model.unpack(theta)
     sig = model.sigma(theta)
@@ -480,13 +492,18 @@ def multigroup_summary(fits: DataFrame) -> DataFrame:
         "lhs", ["chisq", "df", "base_chisq", "base_df", "n", "converged"]).agg(F.first("estimate"))
 
     def total(pdf: pd.DataFrame) -> pd.DataFrame:
-        chisq, df = pdf["chisq"].sum(), pdf["df"].sum()
-        base, base_df, n = pdf["base_chisq"].sum(), pdf["base_df"].sum(), pdf["n"].sum()
-        s = summarise(chisq, df, base, base_df, n, groups=len(pdf))
-        rows = [{"form": r.form, "model": r.model, "grp": r.grp, "n": int(r.n), "chisq": r.chisq, "df": int(r.df),
+        fitted = pdf["chisq"].notna().all()
+        rows = [{"form": r.form, "model": r.model, "grp": r.grp, "n": int(r.n),
+                 "chisq": r.chisq, "df": None if pd.isna(r.df) else int(r.df),
                  "converged": bool(r.converged)} for r in pdf.itertuples()]
-        rows.append({"form": pdf["form"].iloc[0], "model": pdf["model"].iloc[0], "grp": "all", "n": int(n),
-                     "chisq": chisq, "df": int(df), "converged": bool(pdf["converged"].min() > 0), **s})
+        overall = {"form": pdf["form"].iloc[0], "model": pdf["model"].iloc[0], "grp": "all", "n": int(pdf["n"].sum()),
+                   "converged": bool(fitted and pdf["converged"].min() > 0)}
+        if fitted:
+            chisq, df = pdf["chisq"].sum(), pdf["df"].sum()
+            overall.update(chisq=chisq, df=int(df), **summarise(chisq, df, pdf["base_chisq"].sum(),
+                                                                 pdf["base_df"].sum(), pdf["n"].sum(),
+                                                                 groups=len(pdf)))
+        rows.append(overall)
         return pd.DataFrame(rows).reindex(columns=["form", "model", "grp", "n", "chisq", "df", "pvalue", "cfi", "tli",
                                                    "rmsea", "rmsea_lower", "rmsea_upper", "converged"])
 
