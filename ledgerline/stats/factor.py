@@ -310,7 +310,7 @@ def _discrepancy(s, sig, phi=None):
     return logdet + np.trace(s @ np.linalg.inv(sig)) - np.linalg.slogdet(s)[1] - s.shape[0]
 
 
-def fit_cfa(model: CfaModel, s: np.ndarray, n: int, max_iter: int = 2000, lower: float = 1e-6):
+def fit_cfa(model: CfaModel, s: np.ndarray, n: int, max_iter: int = 500, lower: float = 1e-6):
     """Maximum-likelihood estimates by Fisher scoring with Levenberg-Marquardt
     damping (only improving steps are taken); residual variances are kept at or
     above ``lower``. Returns (theta, discrepancy, converged, standard errors)."""

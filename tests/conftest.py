@@ -6,7 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerline.session import build_session  # noqa: E402
+
+def _session():
+    from ledgerline.session import build_session
+
+    return build_session("local[*]", 8)
 
 
 def data_root() -> str:
@@ -15,7 +19,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[*]", 8)
+    s = _session()
     if not s.conf.get("spark.checkpoint.dir", None):
         import tempfile
 

@@ -1,4 +1,7 @@
-"""Calendar, banding and text helpers against brute-force loops and worked examples."""
+"""Calendar, banding and text helpers against brute-force loops and worked examples.
+
+Dates, scores and tier texts here are made up for the tests.
+"""
 
 import datetime as dt
 

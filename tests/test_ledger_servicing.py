@@ -1,4 +1,7 @@
-"""Ledger totals and servicing rules on small built tables, including odd rows."""
+"""Ledger totals and servicing rules on small built tables, including odd rows.
+
+Ledger and loan rows here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
