@@ -99,3 +99,29 @@ def test_paid_stream_equals_batch(spark):
     got = sorted(map(tuple, ST.paid_to_date_stream(spark, base).collect()))
     want = sorted(map(tuple, D.loan_paid_to_date(spark, base).collect()))
     assert got == want
+
+
+def test_application_count_stream_equals_batch(spark):
+    from ledgerline.sources.tables import Tables
+
+    base = _base()
+    t = Tables(spark, base)
+    got = sorted(map(tuple, ST.daily_application_counts_stream(spark, base).collect()))
+    want = sorted(map(tuple, ST.application_counts(t.applications, t.accounts, t.industries).collect()))
+    assert got == want and got
+
+
+def test_roll_rates_conserve_loans(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    frm, to = dt.date(2020, 7, 15), dt.date(2020, 8, 14)
+    rolls = D.delinquency_roll_rates(spark, base, frm, to).collect()
+    start = D.delinquency_snapshot_daily(spark, base, frm)
+    assert sum(r.loans for r in rolls) == start.count()
+    by_band = {r.from_band: 0 for r in rolls}
+    for r in rolls:
+        by_band[r.from_band] += r.loans
+    counts = {r.bins_delinquency: r["count"] for r in start.groupBy("bins_delinquency").count().collect()}
+    assert by_band == counts
+    still = {r.loan_id for r in D.delinquency_snapshot_daily(spark, base, to).collect()}
+    gone = start.where(~F.col("loan_id").isin(list(still))).count()
+    assert sum(r.loans for r in rolls if r.to_band == "inactive") == gone
