@@ -2,9 +2,9 @@
 box-plot outliers, and per-group least-squares lines.
 
 Exact order statistics are found without sorting raw rows in one task: values
-are first reduced to (variable, value, count) by a partial aggregate, then a
-running count over the distinct values of each variable locates the wanted
-ranks. Only distinct values move to the ranking step.
+are first reduced to (variable, value, count) by a partial aggregate, then the
+distinct values are range-partitioned and ranked slice by slice with per-slice
+offsets, so no variable's values need to fit in one task.
 """
 
 from __future__ import annotations
@@ -26,9 +26,28 @@ def long_measures(df: DataFrame, measures: Sequence[str], id_col: str = "respond
 
 
 def _rank_table(long: DataFrame) -> DataFrame:
+    """Distinct values of each variable with the 1-based rank range [lo, hi] of
+    their copies among the sorted non-null values.
+
+    Values are range-partitioned by (variable, value); each partition ranks its
+    own slice and adds the count of all earlier partitions of the variable, a
+    table of one row per partition. The range-partitioned counts are
+    checkpointed so a recomputation cannot move values between partitions.
+    """
+    from ..session import work_root
+
+    work_root(long.sparkSession)
     counts = long.where(F.col("value").isNotNull()).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("variable").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (counts.withColumn("hi", F.sum("c").over(w))
+    ranged = (counts.repartitionByRange("variable", "value").withColumn("part", F.spark_partition_id())
+              .checkpoint())
+    totals = ranged.groupBy("variable", "part").agg(F.sum("c").alias("pc"))
+    before = Window.partitionBy("variable").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("variable", "part", F.coalesce(F.sum("pc").over(before), F.lit(0)).alias("offset"))
+    local = Window.partitionBy("variable", "part").orderBy("value").rowsBetween(Window.unboundedPreceding,
+                                                                                  Window.currentRow)
+    # offsets has one row per (variable, partition): bounded by the partition count.
+    ranked = ranged.join(F.broadcast(offsets), ["variable", "part"])
+    return (ranked.withColumn("hi", F.col("offset") + F.sum("c").over(local))
             .withColumn("lo", F.col("hi") - F.col("c") + 1))
 
 
