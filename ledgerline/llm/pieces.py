@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ledgerline.llm.batches import text_slices
 
@@ -221,7 +221,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     docs = docs.drop("token_ids", "n_tokens")
-    schema = docs.schema.add("token_ids", ArrayType(IntegerType())).add("n_tokens", LongType())
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())),
+                         StructField("n_tokens", LongType())])
 
     def encode(batches):
         words = shared.value
