@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from ledgerline.llm.batches import text_slices
 from ledgerline.llm.shingles import shingles
@@ -23,7 +24,7 @@ SAMPLES = 64
 _DIGITS = 4
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Fingerprint of each text, 256 hexadecimal digits.
 
@@ -42,7 +43,7 @@ def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(out, dtype=object)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of samples in which two fingerprints agree, from 0 to 1; null if either is null.
 

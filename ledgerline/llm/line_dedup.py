@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerline.llm.batches import text_slices
 from ledgerline.llm.repeated_runs import covered, repeated_runs, shortest_runs
@@ -39,7 +40,7 @@ def numbered_lines(docs: DataFrame, least: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(split, "doc long, at int, key binary, ahead int, back int")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     def rebuild(text, gone):
         if gone is None:

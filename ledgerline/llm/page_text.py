@@ -14,6 +14,7 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,7 +159,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     boilerplate = covered(runs.where("elsewhere")).withColumnRenamed("doc", "id")
 
     @F.pandas_udf("string")
-    def extract(texts, repeated):
+    def extract(texts: pd.Series, repeated: pd.Series) -> pd.Series:
         def text(page, gone):
             blocks = page_blocks(page)
             settled = blocks.text()
@@ -167,7 +168,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             gone = set(() if gone is None else gone)
             return " ".join([b for i, b in enumerate(blocks.other) if i not in gone] or blocks.other)
 
-        return texts.combine(repeated, text)
+        return pd.Series([text(page, gone) for page, gone in zip(texts, repeated)], dtype=object)
 
     return rows.join(boilerplate, "id", "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), extract("html", "lines").alias("text"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,8 +244,8 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_id
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")
-    def decode(ids):
-        return ids.map(lambda x: None if x is None else shared.value.decode(x))
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None else shared.value.decode(x) for x in ids], dtype=object)
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
 
