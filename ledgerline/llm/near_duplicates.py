@@ -31,7 +31,7 @@ from ledgerline.session import work_root
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Slots of the table of document frequencies. Its size is fixed, whatever the corpus holds.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 #: A shingle found in one document weighs 1 + this; one found in every document weighs 1.
 RARITY = 0.25
 
@@ -57,8 +57,9 @@ def shingle_rarity(docs: DataFrame, slots: int = SLOTS) -> np.ndarray:
         rows = 0
         for part in text_slices(batches, "text"):
             rows += part.num_rows
-            for _, terms, _ in _distinct(part):
-                np.add.at(table, (terms % np.uint64(slots)).astype(np.int64), 1)
+            found = [terms for _, terms, _ in _distinct(part)]
+            if found:
+                table += np.bincount((np.concatenate(found) % np.uint64(slots)).astype(np.int64), minlength=slots)
         if rows:
             yield pa.RecordBatch.from_pydict({"rows": [rows], "counts": [table.tobytes()]})
 
