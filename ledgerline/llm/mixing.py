@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sources: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
-    """Add ``target``, each source's share of all words by ``weight``.
+    """Add ``target``, each source's share by ``weight`` of all words that ``sources`` hold.
 
     No target exceeds ``max_rate`` times the source's ``words``; what lies above is
     shared again by weight. Sources reach their limit in the order of words per

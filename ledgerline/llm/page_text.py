@@ -77,7 +77,7 @@ def page_blocks(page: str) -> Blocks:
     """
     out, waiting = Blocks(), []
     depth = {"article": 0, "main": 0}
-    skipped, level, inner = "", 0, 0  # element left out, how deep it nests in itself, articles open around it
+    skipped, level, inner = "", 0, 0  # element left out, how deep it nests in itself, articles open inside it
     at = 0
 
     def close():
@@ -103,7 +103,10 @@ def page_blocks(page: str) -> Blocks:
             continue
         name, ends = tag["name"].lower(), tag["end"] == "/"
         if skipped:
-            if ends and name in depth and depth[name] and name != skipped and inner == depth["article"] + depth["main"]:
+            if name in depth and name != skipped:
+                if not ends or inner or not depth[name]:
+                    inner += -1 if ends and inner else not ends
+                    continue
                 skipped = ""
             elif name == skipped == "p" and not ends:
                 skipped = ""
@@ -117,7 +120,7 @@ def page_blocks(page: str) -> Blocks:
             close()
         if not ends and name not in VOID and _is_aside(name, tag["more"], depth["article"] > 0):
             close()
-            skipped, level, inner = name, 1, depth["article"] + depth["main"]
+            skipped, level, inner = name, 1, 0
         elif name in depth:
             depth[name] = max(0, depth[name] + (-1 if ends else 1))
 

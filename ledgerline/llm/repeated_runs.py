@@ -39,6 +39,7 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     ``elsewhere`` (another document has the run too).
     """
     work_root(lines.sparkSession)
+    lines = lines.checkpoint()
     place = F.struct("doc", "at")
     names = lines.groupBy("key").agg(F.min(place).alias("name"), F.count("*").alias("n")).where("n > 1")
     ranks = lines.join(names, "key").select("doc", "at", "name", "ahead", "back").distinct().checkpoint()
