@@ -17,19 +17,18 @@ def connected(links: DataFrame) -> DataFrame:
     task first, so a node with very many links costs no more than others.
     """
     work_root(links.sparkSession)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where("a <> b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-    labels = labels.select("node", F.least("node", "low").alias("component")).checkpoint()
+    ends = links.where("a <> b").select(F.explode(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+        F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), F.col("b").alias("b")))).alias("e"))
+    both = ends.select("e.*").distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     while True:
-        near = (both.join(labels.select(F.col("node").alias("b"), "component"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        step = labels.join(near, "node").select("node", F.least("component", "near").alias("next"),
-                                                F.col("component").alias("before"))
-        jump = step.select(F.col("node").alias("next"), F.col("next").alias("further"))
-        moved = (step.join(jump, "next", "left")
-                 .select("node", F.least("next", F.coalesce("further", "next")).alias("component"), "before")
-                 .checkpoint())
+        own = F.max(F.when(F.col("a") == F.col("b"), F.col("component")))
+        step = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+                .agg(F.min("component").alias("next"), own.alias("before")))
+        further = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
+        moved = step.join(further, "next").select(
+            "node", F.least("next", "further").alias("component"), "before").checkpoint()
         labels = moved.select("node", "component")
         if moved.where("component <> before").isEmpty():
             return labels

@@ -8,8 +8,8 @@ connected components of the links.
 
 Documents of one band are never paired with each other in full. The first pass
 compares neighbours in an order by band and next band, at most one partner per
-document and band. Later passes compare every member of a band that is still in
-another class with the band's best-linked document, until a pass finds no link.
+document and band. The second compares every member of a band with the band's
+best-linked document, which in a group of edited copies is the one nearest to all.
 """
 
 from __future__ import annotations
@@ -159,19 +159,15 @@ def _links(pairs: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
     return both.select("a", "b", "p", "q").mapInArrow(verify, "a long, b long, similarity double")
 
 
-def _towards_hubs(members: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of each band's best-linked document with the members that are in another class."""
-    degree = (links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id")))
-              .groupBy("id").agg(F.count("*").alias("degree")))
-    rows = (members.join(degree, "id", "left").join(labels.withColumnRenamed("node", "id"), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree"),
-                    F.posexplode("bands").alias("band", "key")))
-    hubs = (rows.groupBy("band", "key")
-            .agg(F.max(F.struct("degree", "id", "component")).alias("hub"),
-                 F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high").select("band", "key", "hub"))
-    return (rows.join(hubs, ["band", "key"]).where("component <> hub.component")
-            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+def _towards_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of each band's best-linked document with the other members."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    rows = (members.join(degree, "id", "left")
+            .select("id", F.coalesce("degree", F.lit(0)).alias("degree"), F.posexplode("bands").alias("band", "key")))
+    hubs = (rows.groupBy("band", "key").agg(F.max(F.struct("degree", "id")).alias("hub"), F.count("*").alias("n"))
+            .where("n > 1").select("band", "key", F.col("hub.id").alias("hub")))
+    return (rows.join(hubs, ["band", "key"]).where("id <> hub")
+            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -203,13 +199,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = members.join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     terms = _term_sets(named, wanted, rarity).checkpoint()
     links = _links(tested, terms, similarity).checkpoint()
-    while True:
-        labels = connected(links)
-        pairs = _towards_hubs(members, links, labels).join(tested, ["a", "b"], "left_anti").checkpoint()
-        found = _links(pairs, terms, similarity).checkpoint()
-        if found.isEmpty():
-            break
-        tested, links = tested.union(pairs), links.union(found)
+    further = _towards_hubs(members, links).join(tested, ["a", "b"], "left_anti")
+    labels = connected(links.union(_links(further, terms, similarity)).select("a", "b"))
 
     classes = (first.select("id", "first").distinct()
                .join(labels.withColumnRenamed("node", "first"), "first", "left")
