@@ -176,6 +176,18 @@ def adjustment_loan_rank(adj: DataFrame, as_of) -> DataFrame:
     return a.select("adj_id", "business_id", "loan_id", F.dense_rank().over(w).cast("int").alias("rnk"))
 
 
+def collections_by_channel(bank: DataFrame, as_of) -> DataFrame:
+    """Bank collections per calendar month of value date and payment channel, up to ``as_of``."""
+    b = (bank.where(F.col("loan_id").isNotNull() & (F.col("trans_date") <= F.lit(to_date(as_of))))
+         .select("txn_id", "loan_id", "trans_date", "amt_paid", "amt_charged", "channel"))
+    out = dedupe(b, "txn_id").groupBy(F.trunc("trans_date", "month").cast("date").alias("month"), "channel").agg(
+        F.count(F.lit(1)).alias("txns"), F.countDistinct("loan_id").alias("loans"),
+        F.sum(F.coalesce("amt_paid", F.lit(0))).cast("decimal(38,2)").alias("paid"),
+        F.sum(F.coalesce("amt_charged", F.lit(0))).cast("decimal(38,2)").alias("charged"),
+        F.count_if(F.col("amt_charged") > 0).alias("charged_txns"))
+    return out.withColumn("net", (F.col("paid") - F.col("charged")).cast("decimal(38,2)"))
+
+
 def monthly_collections(bank: DataFrame, as_of) -> DataFrame:
     """Bank collections per calendar month of value date up to ``as_of``."""
     b = (bank.where(F.col("loan_id").isNotNull() & (F.col("trans_date") <= F.lit(to_date(as_of))))

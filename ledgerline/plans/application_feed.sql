@@ -26,7 +26,7 @@ SELECT COALESCE(CAST(i.industry2 AS VARCHAR), '') || ' - ' || COALESCE(i.industr
        COALESCE((cr.credit_score_1 + cr.credit_score_2) / 2.0, CAST(cr.credit_score_1 AS DOUBLE),
                 CAST(cr.credit_score_2 AS DOUBLE)) AS avg_credit_score,
        CASE WHEN a.app_status IN (5, 8, 11, 24) THEN 1 ELSE 0 END AS aprv_count,
-       a.loan_id, l.loan_amt, a.application_date,
+       l.loan_id, l.loan_amt, a.application_date,
        CASE WHEN CAST(a.application_date AS DATE) = (SELECT d FROM latest) THEN 1 ELSE 0 END AS is_today,
        CASE WHEN a.bankrupt = 1 THEN 1 ELSE 0 END AS bankrupt, a.process_id
 FROM applications a

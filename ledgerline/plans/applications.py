@@ -90,7 +90,7 @@ def feed(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.when(is_in_ci(F.col("last_name"), [OUTSIDE_MARK]), "Outside").otherwise("InHouse").alias("rep_type"),
         blended_score(F.col("credit_score_1"), F.col("credit_score_2")).alias("avg_credit_score"),
         F.coalesce(F.col("app_status").isin(list(APPROVED_STATUS_CODES)).cast("int"), F.lit(0)).alias("aprv_count"),
-        "loan_id", "loan_amt", "application_date",
+        F.col("l_id").alias("loan_id"), "loan_amt", "application_date",
         F.coalesce((F.to_date("application_date") == latest_day).cast("int"), F.lit(0)).alias("is_today"),
         F.coalesce((F.col("bankrupt") == 1).cast("int"), F.lit(0)).alias("bankrupt"),
         "process_id")

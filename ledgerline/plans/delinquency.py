@@ -356,6 +356,11 @@ def monthly_collections(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
     return L.monthly_collections(Tables(spark, base_dir).bank_transactions, L.to_date(as_of))
 
 
+def collections_by_channel(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly bank collections and returned-payment charges per payment channel, to see which channels pay."""
+    return L.collections_by_channel(Tables(spark, base_dir).bank_transactions, L.to_date(as_of))
+
+
 def holiday_calendar(spark: SparkSession, base_dir: str, start="2009-01-01", end=None) -> DataFrame:
     """Observed holidays from ``start`` to ``end`` (default: the last bank value date)."""
     from ..functions.calendar import holiday_calendar as cal

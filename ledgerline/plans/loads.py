@@ -46,11 +46,12 @@ def parse_loans(loans: DataFrame) -> DataFrame:
 
 
 def _write_split(classified: DataFrame, columns: list[str], out_dir: str, name: str) -> None:
-    # Classification is computed once and reused by both writes.
+    # Classification is computed once and reused by both writes. The whole table is
+    # replaced, so a row that moved to another month or is now rejected leaves its old month.
     classified = classified.checkpoint(eager=True)
     accepted = classified.where(F.col("reject_reason").isNull()).select(*columns)
     (accepted.withColumn("trans_month", F.trunc("trans_date", "month").cast("date"))
-     .write.mode("overwrite").partitionBy("trans_month").parquet(f"{out_dir}/{name}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("trans_month").parquet(f"{out_dir}/{name}"))
     (classified.where(F.col("reject_reason").isNotNull()).withColumn("rejected_at", F.current_timestamp())
      .write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine"))
 
