@@ -26,12 +26,13 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], place_col: str = "plac
 
 def leaderboards(metrics: DataFrame, name_col: str, boards: dict[str, str], k: int = 10) -> DataFrame:
     """One row per board and place: the ``k`` names with the highest non-null value
-    of each board's metric, ties by name ascending with a null name last."""
-    out = None
-    for board, metric in boards.items():
-        ranked = top_k(metrics.where(F.col(metric).isNotNull()), k,
-                       [F.col(metric).desc(), F.col(name_col).asc_nulls_last()])
-        part = ranked.select(F.lit(board).alias("board"), "place", F.col(name_col).alias(name_col),
-                             F.col(metric).cast("double").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    of each board's metric, ties by name ascending with a null name last.
+
+    The metrics are computed once for all boards, and each task passes on only
+    its own ``k`` best rows per board."""
+    entries = F.explode(F.array(*[F.struct(F.lit(board).alias("board"), F.col(metric).cast("double").alias("value"))
+                                  for board, metric in boards.items()]))
+    rows = metrics.select(name_col, entries.alias("e")).select("e.board", name_col, "e.value").where("value is not null")
+    w = Window.partitionBy("board").orderBy(F.col("value").desc(), F.col(name_col).asc_nulls_last())
+    return (rows.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
+            .select("board", "place", name_col, "value"))

@@ -414,36 +414,26 @@ def load_snapshot(spark: SparkSession, base_dir: str, upload_type: str, run_date
 
 
 def backfill_snapshots(spark: SparkSession, base_dir: str, dates: Sequence, table: str, location: str,
-                       replace: bool = False) -> list[dt.date]:
+                       replace: bool = False, dates_per_commit: int = 12) -> list[dt.date]:
     """Write the snapshot of each report date as its own slice of ``table``.
 
-    Dates whose slice already exists are skipped unless ``replace``; the rest
-    are computed in one plan and committed in one write, so a stopped run
-    leaves only whole slices and a restart does just the missing dates.
-    Returns the dates written.
+    Dates whose slice already exists, in the catalog or only under ``location``,
+    are skipped unless ``replace``. The rest are computed and committed
+    ``dates_per_commit`` at a time, so a stopped run loses one group at most and a
+    restart does just the missing dates. A date without active loans gets an empty
+    slice and counts as done. Returns the dates written.
     """
-    from ..sources.sinks import ensure_partitioned_table, replace_slice, slices_present
+    from ..sources.sinks import ensure_partitioned_table, replace_slices, slices_present
 
     wanted = L.normalise_dates(dates)
     _check_weekdays(wanted)
-    todo = wanted if replace else [d for d in wanted if d not in slices_present(spark, table)]
-    if not todo:
+    if not wanted:
         return []
-    series = snapshot_series(spark, *_tables(spark, base_dir), todo)
-    ensure_partitioned_table(spark, table, series, location, "date")
-    view = f"_backfill_{table}"
-    series.createOrReplaceTempView(view)
-    cols = ", ".join(f"`{c}`" for c in SNAPSHOT_COLUMNS if c != "date")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`date`) SELECT {cols}, `date` FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        spark.catalog.dropTempView(view)
-    # A date without active loans produced no partition; replace its slice explicitly.
-    written = slices_present(spark, table)
-    for d in todo:
-        if d not in written:
-            replace_slice(spark, table, series.where(F.lit(False)), location, d)
+    tables = _tables(spark, base_dir)
+    ensure_partitioned_table(spark, table, snapshot_series(spark, *tables, wanted[:1]), location, "date")
+    done = set() if replace else slices_present(spark, table)
+    todo = [d for d in wanted if d not in done]
+    for i in range(0, len(todo), dates_per_commit):
+        group = todo[i:i + dates_per_commit]
+        replace_slices(spark, table, snapshot_series(spark, *tables, group), location, group)
     return todo

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -54,6 +56,28 @@ def replace_slice(spark: SparkSession, name: str, df: DataFrame, location: str,
     spark.catalog.dropTempView(view)
 
 
+def replace_slices(spark: SparkSession, name: str, df: DataFrame, location: str, slice_dates: Sequence[dt.date],
+                   partition_col: str = "date") -> None:
+    """Replace the partitions of ``slice_dates`` with the rows of ``df`` in one commit.
+
+    A date without rows gets an empty partition, which ``slices_present`` lists.
+    """
+    ensure_partitioned_table(spark, name, df, location, partition_col)
+    rows = Observation()
+    counted = df.observe(rows, *[F.count_if(F.col(partition_col) == F.lit(d)).alias(d.isoformat()) for d in slice_dates])
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        counted.select(*[c for c in df.columns if c != partition_col], partition_col).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    for d in slice_dates:
+        if not rows.get[d.isoformat()]:
+            replace_slice(spark, name, df.where(F.lit(False)), location, d, partition_col)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{partition_col}` = DATE'{d.isoformat()}')")
+
+
 def slices_present(spark: SparkSession, name: str, partition_col: str = "date") -> set[dt.date]:
     """Dates that already have a slice in table ``name`` (empty if it does not exist)."""
     if not spark.catalog.tableExists(_check_name(name)):

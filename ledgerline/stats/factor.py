@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
 from .distributions import chi2_upper, rmsea_interval
-from .reliability import FORM_ITEMS, comoments, listwise_covariance, pairwise
+from .reliability import FORM_ITEMS, comoments, correlation, listwise_covariance, pairwise
 
 # Factors retained per form in the exploratory solution.
 EFA_FACTORS = {"A": 8, "B": 5}
@@ -90,26 +90,62 @@ def smc(r: np.ndarray) -> np.ndarray:
     return np.clip(1.0 - 1.0 / np.diag(inv), 0.0, 1.0)
 
 
-def minres(r: np.ndarray, m: int, max_iter: int = 20000, tol: float = 1e-10) -> np.ndarray:
-    """Unrotated minimum-residual loadings by iterated principal axes, with
-    communalities kept at most 1."""
-    h = smc(r)
-    for _ in range(max_iter):
+def minres(r: np.ndarray, m: int, tol: float = 1e-10) -> np.ndarray:
+    """Unrotated minimum-residual loadings with communalities at most 1.
+
+    Iterated principal axes give the free solution. Where an item's communality
+    would exceed 1, the items' loadings are refitted under that bound. Each step
+    lowers the residual, and steps end when it no longer falls.
+    """
+    h, last = smc(r), np.inf
+    while True:
         rr = r.copy()
         np.fill_diagonal(rr, h)
         vals, vecs = np.linalg.eigh(rr)
         idx = np.argsort(vals)[::-1][:m]
         load = vecs[:, idx] * np.sqrt(np.clip(vals[idx], 0.0, None))
-        h_new = np.minimum((load ** 2).sum(axis=1), 1.0)
-        if np.max(np.abs(h_new - h)) < tol:
-            h = h_new
-            break
-        h = h_new
-    return load
-
-
-def varimax(load: np.ndarray, max_iter: int = 5000, tol: float = 1e-12) -> np.ndarray:
-    """Kaiser-normalised varimax rotation."""
+        residual = ((rr - load @ load.T) ** 2).sum()
+        free = (load ** 2).sum(axis=1)
+        change = np.max(np.abs(np.minimum(free, 1.0) - h))
+        h = np.minimum(free, 1.0)
+        if change < tol or residual >= last:
+            return load if free.max() <= 1.0 else _bounded_minres(r, load, tol)
+        last = residual
+
+
+def _bounded_minres(r: np.ndarray, load: np.ndarray, tol: float) -> np.ndarray:
+    """Minimum-residual loadings of length at most 1 per item, each item fitted to the others in turn."""
+    load = load / np.maximum(np.sqrt((load ** 2).sum(axis=1)), 1.0)[:, None]
+    others = ~np.eye(len(r), dtype=bool)
+    last = np.inf
+    while True:
+        before = (load ** 2).sum(axis=1)
+        for i, rest in enumerate(others):
+            load[i] = _within_unit_ball(load[rest], r[i, rest])
+        residual = ((r - load @ load.T)[others] ** 2).sum()
+        if np.max(np.abs((load ** 2).sum(axis=1) - before)) < tol or residual >= last:
+            return load
+        last = residual
+
+
+def _within_unit_ball(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The x of length at most 1 with the smallest squared error of ``a @ x`` against ``b``."""
+    free = np.linalg.lstsq(a, b, rcond=None)[0]
+    if free @ free <= 1.0:
+        return free
+    vals, vecs = np.linalg.eigh(a.T @ a)
+    c = vecs.T @ (a.T @ b)
+    low, high = 0.0, float(np.linalg.norm(c))
+    while low < (mid := (low + high) / 2) < high:
+        if np.sum((c / (np.clip(vals, 0.0, None) + mid)) ** 2) > 1.0:
+            low = mid
+        else:
+            high = mid
+    return vecs @ (c / (np.clip(vals, 0.0, None) + high))
+
+
+def varimax(load: np.ndarray, tol: float = 1e-12) -> np.ndarray:
+    """Kaiser-normalised varimax rotation, turned until its criterion no longer grows."""
     p, m = load.shape
     if m < 2:
         return load
@@ -118,16 +154,15 @@ def varimax(load: np.ndarray, max_iter: int = 5000, tol: float = 1e-12) -> np.nd
     x = load / norms[:, None]
     rot = np.eye(m)
     crit = 0.0
-    for _ in range(max_iter):
+    while True:
         z = x @ rot
         grad = x.T @ (z ** 3 - z * ((z ** 2).sum(axis=0) / p))
         u, s, vt = np.linalg.svd(grad)
         rot = u @ vt
         new = s.sum()
-        if new < crit * (1 + tol):
-            break
+        if new <= crit * (1 + tol):
+            return (x @ rot) * norms[:, None]
         crit = new
-    return (x @ rot) * norms[:, None]
 
 
 def arrange(load: np.ndarray) -> np.ndarray:
@@ -196,8 +231,7 @@ def reduced_eigenvalues(pairs: DataFrame, forms=FORM_ITEMS) -> DataFrame:
 
 def _correlations(moments: DataFrame, forms=FORM_ITEMS) -> DataFrame:
     n, sa, sb, saa, sbb, sab = (F.col(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab"))
-    va, vb = saa - sa * sa / n, sbb - sb * sb / n
-    corr = F.when((n >= 2) & (va > 1e-12) & (vb > 1e-12), (sab - sa * sb / n) / F.sqrt(va * vb))
+    corr = correlation(n, sa, sb, saa, sbb, sab)
     order = F.create_map(*[x for form, its in forms.items() for k, it in enumerate(its)
                            for x in (F.lit(f"{form}:{it}"), F.lit(k))])
     pa = order[F.concat(F.col("form"), F.lit(":"), F.col("a"))]
@@ -394,12 +428,8 @@ CFA_SCHEMA = ("form string, grp string, model string, lhs string, op string, rhs
 
 
 def _fit_rows(form, grp, name, model, s, n):
-    try:
-        np.linalg.cholesky(s)
-        singular = n <= model.p
-    except np.linalg.LinAlgError:
-        singular = True
-    if singular:
+    spread = np.linalg.eigvalsh(s)
+    if spread[0] <= 1e-10 * spread[-1]:
         # Too few complete respondents for this item set: no fit can be made.
         return [(form, grp, name, key, "fit", None, val, None, None)
                 for key, val in (("n", float(n)), ("n_items", float(model.p)), ("converged", 0.0))]
@@ -461,15 +491,16 @@ def cfa(cov: DataFrame, models: dict = CFA_MODELS, forms=FORM_ITEMS, which: tupl
 
 def compare(fits: DataFrame) -> DataFrame:
     """Chi-square difference, AIC and BIC of the exploratory against the
-    established model of each form; no test when their item sets differ."""
-    f = fits.where(F.col("op") == "fit").groupBy("form", "model").pivot(
-        "lhs", ["chisq", "df", "aic", "bic", "n_items"]).agg(F.first("estimate"))
-    a = f.where(F.col("model") == "exploratory").select(
-        "form", *[F.col(c).alias(f"{c}_1") for c in ("chisq", "df", "aic", "bic", "n_items")])
-    b = f.where(F.col("model") == "established").select(
-        "form", *[F.col(c).alias(f"{c}_2") for c in ("chisq", "df", "aic", "bic", "n_items")])
+    established model of each form; no test when their item sets differ or a fit did not converge."""
+    measures = ["chisq", "df", "aic", "bic", "n_items", "converged"]
+    f = fits.groupBy("form", "model").agg(
+        *[F.max(F.when((F.col("op") == "fit") & (F.col("lhs") == c), F.col("estimate"))).alias(c) for c in measures],
+        F.sort_array(F.collect_set(F.when(F.col("op") == "=~", F.col("rhs")))).alias("items"))
+    a, b = (f.where(F.col("model") == model).select("form", *[F.col(c).alias(f"{c}_{k}") for c in [*measures, "items"]])
+            for k, model in ((1, "exploratory"), (2, "established")))
     j = a.join(b, "form")
-    same = F.col("n_items_1") == F.col("n_items_2")
+    finished = [F.col(c) == 1 for c in ("converged_1", "converged_2")]
+    same = (F.col("items_1") == F.col("items_2")) & finished[0] & finished[1]
     diff = F.abs(F.col("chisq_2") - F.col("chisq_1"))
     ddf = F.abs(F.col("df_2") - F.col("df_1"))
 
@@ -482,7 +513,8 @@ def compare(fits: DataFrame) -> DataFrame:
         "form", F.lit("exploratory").alias("model_1"), F.lit("established").alias("model_2"),
         F.col("n_items_1").cast("int").alias("n_items_1"), F.col("n_items_2").cast("int").alias("n_items_2"),
         "chisq_1", "chisq_2", F.col("df_1").cast("int").alias("df_1"), F.col("df_2").cast("int").alias("df_2"),
-        "aic_1", "aic_2", "bic_1", "bic_2", F.when(same, diff).alias("chisq_diff"),
+        "aic_1", "aic_2", "bic_1", "bic_2", finished[0].alias("converged_1"), finished[1].alias("converged_2"),
+        F.when(same, diff).alias("chisq_diff"),
         F.when(same, ddf).cast("int").alias("df_diff"), F.when(same, tail(diff, ddf)).alias("p_value"))
 
 

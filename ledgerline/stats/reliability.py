@@ -83,6 +83,17 @@ def _cov(n, sa, sb, sab, divisor):
     return (sab - sa * sb / n) / divisor
 
 
+def correlation(n, sa, sb, saa, sbb, sab):
+    """Correlation from the sums of two items; null below two rows or where an item does not vary.
+
+    Answers are whole numbers, so their sums are exact and only the division
+    rounds. What that leaves of a constant item is a few units in the last place
+    of its sum of squares, at any number of rows.
+    """
+    va, vb = saa - sa * sa / n, sbb - sb * sb / n
+    return F.when((n >= 2) & (va > 1e-15 * saa) & (vb > 1e-15 * sbb), (sab - sa * sb / n) / F.sqrt(va * vb))
+
+
 def pairwise(df: DataFrame, forms: dict[str, list[str]] = FORM_ITEMS, diagonal: bool = False) -> DataFrame:
     """Per form, one row per item pair (item_a before item_b in form order):
     n both present, sample covariance and correlation. With ``diagonal``,
@@ -90,8 +101,7 @@ def pairwise(df: DataFrame, forms: dict[str, list[str]] = FORM_ITEMS, diagonal:
     m = comoments(df, _all_items())
     n, sa, sb, saa, sbb, sab = (F.col(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab"))
     cov = F.when(n >= 2, _cov(n, sa, sb, sab, n - 1))
-    va, vb = saa - sa * sa / n, sbb - sb * sb / n
-    corr = F.when((n >= 2) & (va > 1e-12) & (vb > 1e-12), (sab - sa * sb / n) / F.sqrt(va * vb))
+    corr = correlation(n, sa, sb, saa, sbb, sab)
     long = m.select("form", "a", "b", n.cast("long").alias("n"), cov.alias("covariance"), corr.alias("correlation"))
     # Keep each form's own items and orient pairs in form order.
     order = F.create_map(*itertools.chain.from_iterable(
