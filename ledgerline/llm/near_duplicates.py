@@ -3,8 +3,10 @@
 Shingles of five words weigh their count times a damped inverse document
 frequency. Consistent weighted samples of each document are grouped into bands;
 documents that agree on a whole band are candidates, and candidates whose exact
-weighted Jaccard similarity reaches the threshold are linked. Classes are the
-connected components of the links.
+Jaccard similarity reaches the threshold are linked. Either similarity will do,
+with weights or without: a pair at the threshold is not lost because the few
+shingles in which it differs are rare. Classes are the connected components of
+the links.
 
 Documents of one band are never paired with each other in full. The first pass
 compares neighbours in an order by band and next band, at most one partner per
@@ -142,13 +144,13 @@ def _term_sets(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
 
 
 def _links(pairs: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
+    """The pairs whose exact Jaccard similarity, weighted or plain, reaches the threshold."""
     def verify(batches):
         for batch in batches:
             a, b, score = [], [], []
             for x, y, p, q in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "p", "q"))):
                 p, q = np.frombuffer(p, _ENTRY), np.frombuffer(q, _ENTRY)
-                found = weighted_jaccard(p["term"], p["weight"], q["term"], q["weight"])
+                found = max(weighted_jaccard(p["term"], p["weight"], q["term"], q["weight"]))
                 if found >= similarity:
                     a.append(x), b.append(y), score.append(found)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()),

@@ -75,9 +75,12 @@ def signature(terms: np.ndarray, weights: np.ndarray, seed: np.ndarray) -> np.nd
     return taken
 
 
-def weighted_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
-    """Sum of minima over sum of maxima of two weighted sets, each sorted by distinct term."""
+def weighted_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> tuple[float, float]:
+    """Similarity of two weighted sets, each sorted by distinct term, with their weights and without.
+
+    With weights it is the sum of minima over the sum of maxima, without them shared terms over all terms.
+    """
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     common = float(np.minimum(wa[i], wb[j]).sum())
     total = float(wa.sum()) + float(wb.sum()) - common
-    return common / total if total > 0 else 0.0
+    return (common / total if total > 0 else 0.0), len(i) / max(len(a) + len(b) - len(i), 1)

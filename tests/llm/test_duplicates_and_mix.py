@@ -68,6 +68,16 @@ def test_near_duplicates_join_edited_copies_only(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    """Plain similarity of 0.8 is enough, though the shared shingles are in all documents and weigh least."""
+    shared = words(0, 166)
+    texts = [(i, f"{shared} {words(i + 1, 20)}") for i in range(2)]
+    assert 0.8 <= jaccard(texts[0][1], texts[1][1]) < 0.81
+    texts += [(i, f"{shared} {words(i + 1, 1000)}") for i in range(2, 30)]
+    got = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i if i > 1 else 0 for i in range(30)}
+
+
 def test_fingerprints_estimate_similarity(spark):
     whole = words(5, 400).split()
     texts = [" ".join(whole), " ".join(whole[:300] + words(6, 100).split()), words(7, 400), None, "", " ".join(whole)]
