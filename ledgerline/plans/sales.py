@@ -18,6 +18,8 @@ from ..sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2020, 8, 14)
 DEFAULT_REP_TYPE = "Outsourced"
+# The misspelling that the published sales view filters by.
+PUBLISHED_REP_TYPE = "Outsouced"
 WINDOW_DAYS = 90
 # Statuses counted as approvals and process stages counted as underwritten.
 APPROVAL_STATUSES = ("Sold", "Accept", "Offered", "Did not sell", "Customer Reject", "Close Reject")
@@ -102,6 +104,11 @@ def sales_rep_metrics(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     return flagged(rows, boards(rep_metrics(rows, as_of)))
 
 
+def sales_rep_metrics_literal(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The funnel as the published view filters it, to show which rows its misspelt type keeps."""
+    return sales_rep_metrics(spark, base_dir, as_of, PUBLISHED_REP_TYPE)
+
+
 def rep_funnel_metrics(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                        rep_type: str = DEFAULT_REP_TYPE) -> DataFrame:
     return rep_metrics(funnel_rows(Tables(spark, base_dir), rep_type), as_of)
