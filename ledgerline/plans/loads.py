@@ -50,7 +50,8 @@ def _write_split(classified: DataFrame, columns: list[str], out_dir: str, name:
     # replaced, so a row that moved to another month or is now rejected leaves its old month.
     classified = classified.checkpoint(eager=True)
     accepted = classified.where(F.col("reject_reason").isNull()).select(*columns)
-    (accepted.withColumn("trans_month", F.trunc("trans_date", "month").cast("date"))
+    # Rows of a month come together, in as many files as their size asks for.
+    (accepted.withColumn("trans_month", F.trunc("trans_date", "month").cast("date")).hint("rebalance", "trans_month")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("trans_month").parquet(f"{out_dir}/{name}"))
     (classified.where(F.col("reject_reason").isNotNull()).withColumn("rejected_at", F.current_timestamp())
      .write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine"))

@@ -57,9 +57,11 @@ def _ensure_empty(spark: SparkSession, schema: str, path: str, partition_col: st
 
 
 def ingest_bank_stream(spark: SparkSession, source_dir: str, loans: DataFrame, out_dir: str,
-                       checkpoint_dir: str, available_now: bool = True):
+                       checkpoint_dir: str, available_now: bool = True, files_per_trigger: int = 1):
     """Stream bank rows into ``out_dir/bank_transactions`` (partitioned by month
-    of value date) and ``out_dir/bank_transactions_quarantine``."""
+    of value date) and ``out_dir/bank_transactions_quarantine``.
+
+    A batch holds ``files_per_trigger`` files and reads back only the months it has rows for."""
     target, quarantine = f"{out_dir}/bank_transactions", f"{out_dir}/bank_transactions_quarantine"
     target_schema = SCHEMAS["bank_transactions"] + ", trans_month date"
     quarantine_schema = SCHEMAS["bank_transactions"] + ", reject_reason string"
@@ -75,7 +77,9 @@ def ingest_bank_stream(spark: SparkSession, source_dir: str, loans: DataFrame, o
                            F.trunc("trans_date", "month").cast("date").alias("trans_month"))
         rows = rows.persist()
         try:
-            done = spark.read.schema(target_schema).parquet(target).select("trans_month", "txn_id")
+            months = [r["trans_month"] for r in rows.select("trans_month").distinct().collect()]
+            done = (spark.read.schema(target_schema).parquet(target).where(F.col("trans_month").isin(months))
+                    .select("trans_month", "txn_id"))
             (rows.where(F.col("reject_reason").isNull()).select(*BANK_COLUMNS, "trans_month")
              .join(done, ["trans_month", "txn_id"], "left_anti")
              .write.mode("append").partitionBy("trans_month").parquet(target))
@@ -85,7 +89,7 @@ def ingest_bank_stream(spark: SparkSession, source_dir: str, loans: DataFrame, o
         finally:
             rows.unpersist()
 
-    writer = (_stream(spark, source_dir, "bank_transactions").writeStream.foreachBatch(write_batch)
+    writer = (_stream(spark, source_dir, "bank_transactions", files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
