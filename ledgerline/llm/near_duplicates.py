@@ -8,10 +8,13 @@ with weights or without: a pair at the threshold is not lost because the few
 shingles in which it differs are rare. Classes are the connected components of
 the links.
 
-Documents of one band are never paired with each other in full. The first pass
+Documents of one band are not paired with each other in full. The first pass
 compares neighbours in an order by band and next band, at most one partner per
 document and band. The second compares every member of a band with the band's
 best-linked document, which in a group of edited copies is the one nearest to all.
+Bands that still hold several classes, as those of a long shared template do, go
+through a third pass: two documents can only reach the threshold if they share one
+of their rarest shingles, so all pairs of different classes that do are compared.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ SLOTS = 1 << 18
 #: A shingle found in one document weighs 1 + this; one found in every document weighs 1.
 RARITY = 0.25
 
+#: Allowance for rounding when sums of weights are compared with a bound.
+_SLACK = 1e-3
 _ENTRY = np.dtype([("term", np.uint64), ("weight", np.float32)])
 
 
@@ -105,16 +110,20 @@ def _neighbours(members: DataFrame) -> DataFrame:
     """Pairs of documents that follow each other within a band, in the order of their next band.
 
     The order is dealt out by ranges of the whole sort key, so a band that a third
-    of all documents share is spread over many tasks like any other.
+    of all documents share is spread over many tasks like any other. The first and
+    the last document of a task are paired with themselves, because their band may
+    go on in another task.
     """
     rows = members.select("id", F.posexplode("bands").alias("band", "key"), "bands").select(
         "band", "key", F.element_at("bands", F.pmod(F.col("band") + 1, F.lit(BANDS)) + 1).alias("next"), "id")
     keys = ["band", "key", "next", "id"]
 
     def follow(batches):
-        last = None
+        last, ends = None, []
         for batch in batches:
             band, key, doc = (batch.column(c).to_numpy() for c in ("band", "key", "id"))
+            if last is None:
+                ends += doc[:1].tolist()
             if last is not None:
                 band, key, doc = (np.concatenate([[x], y]) for x, y in zip(last, (band, key, doc)))
             if len(doc):
@@ -122,6 +131,9 @@ def _neighbours(members: DataFrame) -> DataFrame:
             same = (band[1:] == band[:-1]) & (key[1:] == key[:-1]) & (doc[1:] != doc[:-1])
             a, b = doc[:-1][same], doc[1:][same]
             yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        if last is not None:
+            ends = np.array([*ends, last[2]], np.int64)
+            yield pa.RecordBatch.from_pydict({"a": ends, "b": ends})
 
     return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
             .mapInArrow(follow, "a long, b long").distinct())
@@ -172,6 +184,56 @@ def _towards_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
+def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id`` and ``class`` of the documents in bands that hold several classes and were not compared in full."""
+    rows = (members.join(labels.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("class"), F.posexplode("bands").alias("band", "key")))
+    mixed = (rows.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+             .where("low < high and n > 2").select("band", "key"))
+    return rows.join(mixed, ["band", "key"], "left_semi").select("id", "class").distinct()
+
+
+def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, rarity, similarity: float) -> DataFrame:
+    """All pairs of documents of different classes that can reach the threshold.
+
+    The shingles of every document stand in one order, rare ones first. What two
+    documents have in common begins at their first common shingle, so from there on
+    both must hold as much as the threshold asks of their sizes. That is only so near
+    the start, and in the smaller document nearer still; shingles of a template come later.
+    """
+    def begin(batches):
+        for part in text_slices(batches, "terms"):
+            sizes, weights, firsts, rests = [], [], [], []
+            for packed in part.column("terms").to_pylist():
+                entries = np.frombuffer(packed, _ENTRY)
+                known = rarity.value[(entries["term"] % np.uint64(len(rarity.value))).astype(np.int64)]
+                entries = entries[np.lexsort((entries["term"], -known))]
+                rest = np.cumsum(entries["weight"][::-1].astype(np.float64))[::-1]
+                count = np.arange(len(entries), 0, -1)
+                near = (count >= similarity * len(entries) - _SLACK) | (rest >= similarity * rest[0] - _SLACK)
+                sizes.append(len(entries)), weights.append(rest[0])
+                firsts.append(entries["term"][near].view(np.int64)), rests.append(rest[near])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(sizes, pa.int32()), pa.array(weights, pa.float64()),
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(rests, pa.list_(pa.float64()))],
+                ["id", "size", "weight", "first", "rest"])
+
+    starts = terms.mapInArrow(begin, "id long, size int, weight double, first array<long>, rest array<double>")
+    rows = (starts.join(undecided, "id")
+            .select("id", "class", "size", "weight", F.posexplode(F.arrays_zip("first", "rest")).alias("at", "e"))
+            .select("id", "class", "size", "weight", F.col("e.first").alias("term"),
+                    (F.col("size") - F.col("at")).alias("count"), F.col("e.rest").alias("rest")))
+    lists = rows.groupBy("term").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rows = rows.join(lists.select("term"), "term").checkpoint()
+    share = similarity / (1 + similarity)
+    smaller = rows.where(f"count >= {2 * share}D * size - {_SLACK}D or rest >= {2 * share}D * weight - {_SLACK}D")
+    return (smaller.alias("x").join(rows.alias("y"), F.expr(
+        f"""x.term = y.term and x.class <> y.class
+            and (least(x.count, y.count) >= {share}D * (x.size + y.size) - {_SLACK}D
+                 or least(x.rest, y.rest) >= {share}D * (x.weight + y.weight) - {_SLACK}D)"""))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Class of near-duplicates of every document.
@@ -200,9 +262,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = tested.select(F.col("a").alias("id")).union(tested.select(F.col("b").alias("id"))).distinct()
     members = members.join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     terms = _term_sets(named, wanted, rarity).checkpoint()
-    links = _links(tested, terms, similarity).checkpoint()
+    links = _links(tested.where("a <> b"), terms, similarity).checkpoint()
     further = _towards_hubs(members, links).join(tested, ["a", "b"], "left_anti")
     labels = connected(links.union(_links(further, terms, similarity)).select("a", "b"))
+    open_pairs = _sharing_rare_terms(_undecided(members, labels), terms, rarity, similarity)
+    labels = connected(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                       .union(_links(open_pairs, terms, similarity).select("a", "b")))
 
     classes = (first.select("id", "first").distinct()
                .join(labels.withColumnRenamed("node", "first"), "first", "left")

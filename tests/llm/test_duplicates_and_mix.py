@@ -78,6 +78,15 @@ def test_pairs_at_the_threshold_are_linked(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i if i > 1 else 0 for i in range(30)}
 
 
+def test_pairs_on_a_shared_template_are_linked(spark):
+    """Pairs at 0.82 on a template that makes all documents 0.75 alike; every band holds many of them."""
+    template = words(0, 286)
+    texts = [(i, f"{template} {words(1000 + i // 2, 15)} {words(2000 + i, 33)}") for i in range(600)]
+    assert jaccard(texts[0][1], texts[1][1]) >= 0.8 > 0.78 > jaccard(texts[0][1], texts[2][1])
+    got = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_fingerprints_estimate_similarity(spark):
     whole = words(5, 400).split()
     texts = [" ".join(whole), " ".join(whole[:300] + words(6, 100).split()), words(7, 400), None, "", " ".join(whole)]
