@@ -1,4 +1,7 @@
-"""Texts of short public software licences, as published, without their copyright lines."""
+"""Texts of public software licences, as published, and the titles that short ones carry."""
+
+import re
+from importlib.resources import files
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -39,10 +42,39 @@ purpose with or without fee is hereby granted.
 
 {_AS_IS}"""
 
-#: Licence names with their texts. The MIT text is common with and without its title.
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _published(name: str) -> str:
+    return files("ledgerline.llm").joinpath("license_files", f"{name}.txt").read_text("utf-8")
+
+
+#: Licence names with their texts. Short texts are common with and without a title.
 TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
     "0BSD": _ZERO_BSD,
+    **{name: _published(name) for name in ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0",
+                                           "LGPL-2.1", "LGPL-3.0", "MPL-2.0")},
+}
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD 0-Clause License", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "BSD License", "The BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "Modified BSD License", "BSD License", "The BSD License",
+                     "BSD-3-Clause"],
 }
-TITLED = {"MIT": "MIT License", "ISC": "ISC License", "0BSD": "BSD Zero Clause License"}
+
+
+def editions(name: str) -> list[str]:
+    """The forms in which a licence text is found: with its titles, without list numbers, without what follows its terms."""
+    texts = [TEXTS[name]]
+    if name.startswith("BSD"):
+        texts.append(re.sub(r"(?m)^\s*\d\.\s", "", texts[0]))
+    if _END in texts[0]:
+        terms = texts[0].split(_END)[0]
+        texts += [terms, terms + _END]
+    return texts + [f"{title}\n{text}" for title in TITLES.get(name, ()) for text in texts]

@@ -12,17 +12,24 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.license_texts import TEXTS, TITLED
+from ledgerline.llm.license_texts import TEXTS, editions
 
 #: Wordings that mean the same in a licence, and the one that stands for them.
 EQUIVALENT = {
     "licence": "license", "copyright owner": "copyright holder", "copyright holders": "copyright holder",
-    "organisation": "organization", "favour": "favor", "whilst": "while", "&": " and ", "https://": "http://",
-    "gnu general public license": "gpl", "gnu gpl": "gpl", "creative commons": "cc",
+    "organisation": "organization", "favour": "favor", "whilst": "while",
+    "gnu general public license": "gpl", "gnu gpl": "gpl",
+    "gnu lesser general public license": "lgpl", "gnu lgpl": "lgpl", "creative commons": "cc",
     "this work is licensed": "licensed", "this project is licensed": "licensed", "this software is licensed": "licensed",
     "released under": "licensed under", "distributed under": "licensed under", "available under": "licensed under",
-    "under the terms of": "under", "under the ": "under ", "version ": "v", "v.": "v",
+    "under the terms of": "under", "under the ": "under ", "version ": "v",
 }
+#: The same for signs, which count before punctuation is taken out.
+SIGNS = {"&": " and ", "https://": "http://", "v.": "v"}
+#: Lines that state a copyright; sentences of a licence that go on with one of the words listed are none.
+COPYRIGHT = (r"(?m)^[^\p{L}\p{N}\n]*(copyright\b(?!\W+(?:holders?|owners?|ownership|notices?|licen[sc]e|law|line|disclaimer|interest|on"
+             r"|permission|patent|statement|also|like|those|treaty|are|if|doctrines|the (?:software|library|program))\b)"
+             r"|©|\(c\)(?! you must| under patent)|all rights reserved\b).*$")
 
 #: One-line notices of each licence.
 NOTICES = {
@@ -32,32 +39,46 @@ NOTICES = {
     "GPL-3.0": ["Licensed under the GNU General Public License, version 3.", "Licensed under the GPL version 3.0."],
     "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0."],
     "ISC": ["Licensed under the ISC License."],
+    **{f"LGPL-{version}": [f"Licensed under the GNU Lesser General Public License, version {written}.",
+                           f"Licensed under the LGPL version {version}."]
+       for version, written in (("2.1", "2.1"), ("3.0", "3"))},
+    **{f"BSD-{n}-Clause": [f"Licensed under the BSD {n}-Clause License.", f"Licensed under the {n}-Clause BSD License.",
+                           f"Licensed under the {name} BSD License."] for n, name in ((2, "Simplified"), (3, "New"))},
     **{f"CC-{kind}-{version}": [f"Licensed under CC {kind} {version}.", f"Licensed under a CC {kind} {version} license."]
        for kind, version in product(("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"), ("3.0", "4.0"))},
 }
 
 
-def canonical_lines(text: Column) -> Column:
-    """Lines of a text in canonical form, without copyright lines and those that hold no letter or digit."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b(?! holder| owner| notice)|©|\(c\)).*$", "")
-    for wording, chosen in EQUIVALENT.items():
-        text = F.replace(text, F.lit(wording), F.lit(chosen))
+def _lines(text: Column) -> Column:
+    """Lines of a text without case, punctuation and copyright lines; those without a letter or digit are left out."""
+    text = F.regexp_replace(F.lower(text), COPYRIGHT, "")
+    for sign, chosen in SIGNS.items():
+        text = F.replace(text, F.lit(sign), F.lit(chosen))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n")
     return F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != "")
 
 
+def _units(lines: Column) -> Column:
+    """The whole text, then its lines if there are several, in chosen wordings.
+
+    The whole is joined before wordings are replaced, so that it does not matter where its lines break.
+    """
+    text = F.concat_ws("\n", F.array_join(lines, " "), F.when(F.size(lines) > 1, F.array_join(lines, "\n")))
+    for wording, chosen in EQUIVALENT.items():
+        text = F.replace(text, F.lit(wording), F.lit(chosen))
+    return F.when(F.size(lines) > 0, F.split(text, "\n"))
+
+
 def _digests(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``at`` and ``digest``: at 0 that of the whole canonical text, then those of its lines if there are several."""
-    lines = F.col("lines")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(F.array_join(lines, " ")), lines)).otherwise(lines)
-    return (rows.withColumn("lines", canonical_lines(F.col("text"))).drop("text").withColumn("units", units).drop("lines")
+    return (rows.withColumn("lines", _lines(F.col("text"))).drop("text").withColumn("units", _units(F.col("lines"))).drop("lines")
             .select("*", F.posexplode("units").alias("at", "unit")).drop("units")
             .withColumn("digest", F.sha2("unit", 256)).drop("unit"))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license`` and ``digest`` of every known text and notice, a few dozen rows."""
-    texts = [(n, t) for name, text in TEXTS.items() for n, t in ((name, text), (name, f"{TITLED[name]}\n{text}"))]
+    texts = [(name, text) for name in TEXTS for text in editions(name)]
     rows = texts + [(n, t) for n, texts in NOTICES.items() for t in texts]
     known = spark.createDataFrame(rows, "license string, text string")
     return _digests(known).where("at = 0").select("license", "digest").distinct()

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import textwrap
 
 import pytest
 import sentencepiece
@@ -66,11 +67,24 @@ def test_licenses_despite_spelling_and_copyright_lines(spark):
              None, "", "Copyright 2020"]
     rows = spark.createDataFrame([*enumerate(texts), (None, mit)], "doc_id long, text string").withColumn("digest", F.lit(1))
     got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.licenses(rows, licenses.known_licenses(spark)).collect()}
-    assert got[1] == (["MIT"], True) and got[2] == (["MIT"], False) and got[3] == (["CC-BY-NC-4.0"], True)
+    assert got[0] == got[1] == (["MIT"], True) and got[2] == (["MIT"], False) and got[3] == (["CC-BY-NC-4.0"], True)
     assert all(got[i] == ([], False) for i in (4, 5, 6, 7, None))
     assert licenses.licenses(rows.limit(0), licenses.known_licenses(spark)).count() == 0
 
 
+def test_whole_license_texts_however_their_lines_break(spark):
+    names = list(license_texts.TEXTS)
+    texts = []
+    for name in names:
+        parts = license_texts.TEXTS[name].split("\n\n")
+        wrapped = [p if "Copyright (C)" in p else textwrap.fill(p, 61, break_on_hyphens=False, break_long_words=False) for p in parts]
+        texts += [license_texts.TEXTS[name], "Copyright (c) 2020 Someone\nAll rights reserved.\n\n" + "\n\n".join(wrapped)]
+    texts += ["Licensed under the GNU Lesser General Public License, version 2.1", "Released under the BSD 3-clause licence."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.licenses(rows, licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(texts))] == [([n], True) for n in [*(n for n in names for _ in (0, 1)), "LGPL-2.1", "BSD-3-Clause"]]
+
+
 def test_archives_give_back_every_record(spark):
     r = random.Random(5)
     pages = [(i, f"http://h/{i} x", "".join(r.choice("abcé\r\n") for _ in range(r.choice([0, 50, 5000])))) for i in range(80)]
