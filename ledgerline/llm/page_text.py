@@ -1,9 +1,10 @@
 """Main text of web pages.
 
-Markup decides where it can: text inside an article counts, text inside menus,
-forms, adverts and the like does not. A page without an article keeps what its
-host does not repeat: blocks of all pages of a host form one sequence, and runs of
-blocks that recur on another page are boilerplate.
+Markup decides where it can: text inside articles and the main element counts, text
+inside menus, forms, adverts and the like does not. The article that holds the story
+is kept whole. Of the other blocks a page keeps what its host does not repeat: blocks
+of all pages of a host form one sequence, and runs of blocks that recur on another
+page are teasers or boilerplate.
 """
 
 from __future__ import annotations
@@ -56,17 +57,31 @@ def _is_aside(name: str, more: str, in_article: bool) -> bool:
     return False
 
 
+#: Places of blocks outside of articles; articles are numbered from 1.
+ELSEWHERE, MAIN = -1, 0
+
+
 @dataclass
 class Blocks:
-    """Blocks of a page by where they stand: in an article, in the main element, or elsewhere."""
+    """Blocks of a page in order and where they stand: in which article, in the main element, or elsewhere."""
+
+    texts: list[str] = field(default_factory=list)
+    places: list[int] = field(default_factory=list)
 
-    article: list[str] = field(default_factory=list)
-    main: list[str] = field(default_factory=list)
-    other: list[str] = field(default_factory=list)
+    def loose(self) -> list[int]:
+        """Blocks that go if the host repeats them: all but those of the longest article, if no longer main text stands beside it."""
+        words: dict[int, int] = {}
+        for text, place in zip(self.texts, self.places):
+            words[place] = words.get(place, 0) + len(text.split())
+        story = max((p for p in words if p > MAIN), key=words.get, default=None)
+        if story is not None and words[story] < words.get(MAIN, 0):
+            story = None
+        return [i for i, place in enumerate(self.places) if place != story]
 
-    def text(self) -> str | None:
-        """The text that markup alone settles, else nothing."""
-        return " ".join(self.article or self.main) if self.article or self.main else None
+    def text(self, repeated: set[int]) -> str:
+        """Blocks of articles and the main element, or all if there are none, without repeated ones unless all are."""
+        chosen = [i for i, place in enumerate(self.places) if place != ELSEWHERE] or range(len(self.texts))
+        return " ".join(self.texts[i] for i in [i for i in chosen if i not in repeated] or chosen)
 
 
 def page_blocks(page: str) -> Blocks:
@@ -77,6 +92,7 @@ def page_blocks(page: str) -> Blocks:
     """
     out, waiting = Blocks(), []
     depth = {"article": 0, "main": 0}
+    articles = 0
     skipped, level, inner = "", 0, 0  # element left out, how deep it nests in itself, articles open inside it
     at = 0
 
@@ -85,7 +101,8 @@ def page_blocks(page: str) -> Blocks:
             block = " ".join(html.unescape("".join(waiting)).split())
             waiting.clear()
             if block:
-                (out.article if depth["article"] else out.main if depth["main"] else out.other).append(block)
+                out.texts.append(block)
+                out.places.append(articles if depth["article"] else MAIN if depth["main"] else ELSEWHERE)
 
     while True:
         tag = TAG.search(page, at)
@@ -122,16 +139,18 @@ def page_blocks(page: str) -> Blocks:
             close()
             skipped, level, inner = name, 1, 0
         elif name in depth:
+            articles += name == "article" and not ends and not depth[name]
             depth[name] = max(0, depth[name] + (-1 if ends else 1))
 
 
 def _host_blocks(pages: DataFrame, least: int) -> DataFrame:
-    """Blocks outside of articles, as ``repeated_runs`` takes them; blocks of different hosts never equal."""
+    """Loose blocks, as ``repeated_runs`` takes them; blocks of different hosts never equal."""
     def split(batches):
         for part in text_slices(batches, "html"):
             rows = []
             for doc, host, page in zip(*(part.column(c).to_pylist() for c in ("id", "host", "html"))):
-                blocks = page_blocks(page).other
+                found = page_blocks(page)
+                blocks = [found.texts[i] for i in found.loose()]
                 ahead, back = shortest_runs(np.array([len(b.split()) for b in blocks], np.int64), least)
                 rows += [(doc, i, hashlib.blake2b(f"{host}\n{b}".encode("utf-8", "surrogatepass"), digest_size=16).digest(), int(x), int(y))
                          for i, (b, x, y) in enumerate(zip(blocks, ahead, back))]
@@ -148,9 +167,10 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Returns one row per row of ``pages``: the id, the URL and ``text``, which is empty if there is none.
 
-    * Articles win over a main element, and both over the rest of the page.
-    * A page without either keeps the blocks that no other page of its host repeats in runs of
-      ``least`` words or more; if all of them repeat, the page is a copy and keeps them all.
+    * Articles and the main element win over the rest of the page.
+    * The longest article is kept whole, unless the main element holds more text beside it.
+    * Other blocks are kept if no other page of the host repeats them in runs of ``least`` words
+      or more; if nothing would be left, the page is a copy and keeps them all.
     * A null page counts as empty. Pages without a URL share one host.
     * Rows that repeat an id count as one page. A row without an id is never compared with others.
     * Other columns, whatever their names, are ignored. An empty table gives an empty result.
@@ -165,11 +185,10 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def extract(texts: pd.Series, repeated: pd.Series) -> pd.Series:
         def text(page, gone):
             blocks = page_blocks(page)
-            settled = blocks.text()
-            if settled is not None:
-                return settled
-            gone = set(() if gone is None else gone)
-            return " ".join([b for i, b in enumerate(blocks.other) if i not in gone] or blocks.other)
+            if gone is None:
+                return blocks.text(set())
+            loose = blocks.loose()
+            return blocks.text({loose[i] for i in gone})
 
         return pd.Series([text(page, gone) for page, gone in zip(texts, repeated)], dtype=object)
 

@@ -132,3 +132,14 @@ def test_page_text(spark):
     assert got[4] == got[8] == got[9] == got[None] == whole
     assert (got[5], got[6], got[7]) == ("", "cut", "x")
     assert page_text.main_text(rows.limit(0)).count() == 0
+
+
+def test_story_in_the_main_element_beside_teasers(spark):
+    teaser = "<article>Read our other story about gardens and many more things</article>"
+    story = "<main><div><p>The story of %s is told here at some length</p><p>and it has a second part as well</p></div>%s</main>"
+    pages = [(i, f"http://a/{i}", story % (name, teaser)) for i, name in enumerate(("roses", "tulips"))]
+    pages.append((2, "http://b/2", story % ("herbs", "<article>Short teaser</article>")))
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0].startswith("The story of roses is told here") and got[1].startswith("The story of tulips is told here")
+    assert "gardens" not in got[0] + got[1]
+    assert got[2] == "The story of herbs is told here at some length and it has a second part as well Short teaser"
