@@ -41,18 +41,29 @@ ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar footer contentinfo complementary search comment comments respond disqus notice notices cookie "
     "cookies consent gdpr newsletter subscribe signup popup modal share sharing social related widget masthead form".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Words that form compounds with these, such as related-posts. Inside a story other compounds are names of its own parts.
+PARTS = set("area articles bar block box button buttons container content group icons inline item items links list post posts "
+            "section slot stories thread top bottom unit wrap wrapper".split())
+#: Ids of sections that hold what readers wrote. Other ids of sections, and all of headings, are made from headings.
+DISCUSSION = set("comment comments respond disqus disqus_thread".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _is_aside(name: str, more: str, in_article: bool) -> bool:
+def _is_aside(name: str, more: str, in_article: bool, in_main: bool) -> bool:
     if name in ASIDE or name == "header" and not in_article:
         return True
     if name in ("html", "body", "main") or not more:
         return False
-    for found in NAMES.findall(more):
+    for attribute, *found in NAMES.findall(more):
         for word in "".join(found).lower().split():
             parts = re.split(r"[-_]+", word)
-            if parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES and parts[0] not in ("has", "with", "no"):
+            if in_article or in_main or name == "article":
+                from_heading = attribute.lower() == "id" and (name in HEADINGS or name == "section" and word not in DISCUSSION)
+                if not from_heading and (word in DISCUSSION or not ASIDE_NAMES.isdisjoint(parts) and all(
+                        p in ASIDE_NAMES or p in PARTS or p.isdigit() for p in parts)):
+                    return True
+            elif parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES and parts[0] not in ("has", "with", "no"):
                 return True
     return False
 
@@ -135,7 +146,7 @@ def page_blocks(page: str) -> Blocks:
                 continue
         if name not in INLINE:
             close()
-        if not ends and name not in VOID and _is_aside(name, tag["more"], depth["article"] > 0):
+        if not ends and name not in VOID and _is_aside(name, tag["more"], depth["article"] > 0, depth["main"] > 0):
             close()
             skipped, level, inner = name, 1, 0
         elif name in depth:

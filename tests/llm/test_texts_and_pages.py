@@ -143,3 +143,9 @@ def test_story_in_the_main_element_beside_teasers(spark):
     assert got[0].startswith("The story of roses is told here") and got[1].startswith("The story of tulips is told here")
     assert "gardens" not in got[0] + got[1]
     assert got[2] == "The story of herbs is told here at some length and it has a second part as well Short teaser"
+
+
+def test_ids_made_from_headings_stay_in_the_article():
+    page = """<article><h2 id="search-for-meaning">Search for meaning</h2><section id="related-work"><p>Others</p></section>
+<div class="related-posts">no</div><div class="share">no</div><section id="comments">no</section><p id="notice-of-change">last</p></article>"""
+    assert page_text.page_blocks(page).texts == ["Search for meaning", "Others", "last"]
