@@ -21,7 +21,7 @@ from ledgerline.llm.batches import text_slices
 from ledgerline.llm.shingles import mix
 
 DIMENSIONS = 2048
-#: Labelled texts that the language vectors are made of, about; the others add nothing that these lack.
+#: Labelled texts that the vector of each language is made of, about. A language with fewer is learned from all of them.
 TRAINING_TEXTS = 40_000
 #: Result for texts without a letter.
 UNKNOWN = "und"
@@ -92,14 +92,14 @@ def language_vectors(labelled: DataFrame, dimensions: int = DIMENSIONS) -> DataF
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", most: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """Language vectors from labelled texts, by language.
 
-    Texts are drawn evenly by a hash of the text until about ``most`` are expected.
+    Of each language about ``most`` texts are drawn by a hash of the text, or all if it has no more.
     Rows without text or language are left out. One short vector per language
     reaches the caller.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
-    share = min(1.0, most / max(rows.count(), 1))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else rows
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    drawn = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) * F.col("n").cast("double") < float(most << 40))
     return {r["lang"]: np.array(r["vector"]) for r in language_vectors(drawn).collect()}
 
 

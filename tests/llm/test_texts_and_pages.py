@@ -32,6 +32,12 @@ def test_language_of_odd_texts(spark):
     assert language.identify(rows.limit(0), vectors).count() == 0
 
 
+def test_rare_language_is_learned_beside_a_common_one(spark):
+    texts = [(f"the cat and the dog {i}", "en") for i in range(5000)] + [("der hund und die katze", "de")]
+    vectors = language.train(spark.createDataFrame(texts, "text string, lang string"), most=20)
+    assert set(vectors) == {"en", "de"}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     vocabulary = pieces.load_vocabulary(pieces.model_path())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
