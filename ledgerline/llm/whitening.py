@@ -139,6 +139,7 @@ def whitened_embeddings(spark: SparkSession, base_dir: str, components: int = 32
     apart = F.zip_with("x", F.lit(model.sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.lit([float(v / model.total_variance) for v in model.variances])
-    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode_outer("whitened").alias("at", "whitened"))
+    return (whitened.withColumn("deviation", deviation)
+            .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
