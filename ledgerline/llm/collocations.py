@@ -26,7 +26,7 @@ WORD_BYTES = 100
 SIDE = 1024
 _ID_BITS = 20
 _MARK_BITS = 27
-_RUN_BYTES = 8_000_000
+_RUN_BYTES = 4_000_000
 _SPACE = pa.scalar(" ", pa.large_string())
 
 _KIND = np.zeros(256, np.uint8)
@@ -114,8 +114,11 @@ def _word_counts(batches):
 def _numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """Number of each word in the vocabulary, -1 for others."""
     coded = words.dictionary_encode()
-    known = pc.fill_null(pc.index_in(coded.dictionary, value_set=vocabulary), -1).to_numpy(zero_copy_only=False)
-    return known.astype(np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+    # The vocabulary is looked up among the words of the run, not the other way round: that takes the smaller hash table.
+    place = pc.index_in(vocabulary, value_set=coded.dictionary)
+    number = np.full(len(coded.dictionary), -1, np.int64)
+    number[pc.drop_null(place).to_numpy()] = np.flatnonzero(pc.is_valid(place).to_numpy(zero_copy_only=False))
+    return number[coded.indices.to_numpy(zero_copy_only=False)]
 
 
 def _numbered_phrases(texts: DataFrame, vocabulary: pa.Array, least: int, marks: np.ndarray | None) -> DataFrame:
