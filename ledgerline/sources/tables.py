@@ -91,15 +91,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", null_value: str = "NA") -> DataFrame:
-    """Delimited text with a header row; ``NA`` (or ``null_value``) reads as null.
-
-    Use ``sep='\\t'`` for tab-separated exports.
-    """
-    return (spark.read.option("header", True).option("sep", sep).option("nullValue", null_value)
-            .option("mode", "FAILFAST").schema(schema).csv(path))
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, schema_name: str | None = None,
               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
               num_partitions: int = 64, properties: dict | None = None) -> DataFrame:
