@@ -79,12 +79,14 @@ def ledger_buckets(bank: DataFrame, adj: DataFrame, dates: Sequence[dt.date]) ->
     bank date of rows whose first report date is the bucket.
 
     ``adj_net`` leaves out adjustment types 4 and 15, ``adj_net_conv`` the
-    types 91, 97 and 34 used when restating converted loans.
+    types 91, 97 and 34 used when restating converted loans. Bank rows without a
+    ``txn_id`` column are taken as they are, free of copies.
     """
     last = max(dates)
+    ids = [c for c in ("txn_id",) if c in bank.columns]
     b = (bank.where(F.col("loan_id").isNotNull() & (F.col("trans_date") <= F.lit(last)))
-         .select("txn_id", "loan_id", "trans_date", "amt_paid", "amt_charged"))
-    b = dedupe(b, "txn_id").select(
+         .select(*ids, "loan_id", "trans_date", "amt_paid", "amt_charged"))
+    b = (dedupe(b, "txn_id") if ids else b).select(
         "loan_id", first_report_date(F.col("trans_date"), dates).alias("bucket"),
         net(F.col("amt_paid"), F.col("amt_charged")).cast(PAID).alias("bank_amt"),
         F.lit(1).alias("bank_row"), F.col("trans_date").alias("bank_date"),

@@ -2,8 +2,8 @@
 
 One lazy plan computes the snapshot for any list of report dates: the ledgers
 are scanned, de-duplicated and aggregated once, loans are expanded to one row
-per date (the date list is a bounded parameter), and the business calendar is a
-broadcast date dimension. Single-date jobs are the one-element case.
+per date (the date list is a bounded parameter), and business days are counted in
+closed form. Single-date jobs are the one-element case.
 
 Step order (which amounts feed the balance, the active filter and the
 remaining term) follows the servicing rules:
@@ -28,7 +28,10 @@ from ..functions.calendar import business_days_between, holiday_dates, month_sta
 from ..functions.text import lenient_date
 from ..operators import ledger as L
 from ..operators import servicing as S
+from ..session import new_work_dir
+from ..sources.sinks import ensure_partitioned_table, replace_slice, replace_slices, slices_present
 from ..sources.tables import Tables
+from .month_totals import ledger_from_totals, update_month_totals
 
 DEFAULT_AS_OF = dt.date(2020, 8, 14)
 UPLOAD_TYPES = ("daily", "historical")
@@ -398,17 +401,23 @@ def report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, base_dir: str, upload_type: str, run_date, table: str,
-                  location: str) -> DataFrame:
+                  location: str, totals: str | None = None) -> DataFrame:
     """Compute a run's snapshot and replace its slice of ``table``.
 
+    With ``totals``, a name, monthly bank totals are kept under it beside the snapshots: the
+    run then reads only ledger months that rows were posted to since the last run, and
+    the report date's own. Rows posted after ``run_date`` do not count.
+
     ``upload_type`` is 'daily' (slice labelled by the report date) or
     'historical' (slice labelled by the first of the run month); any other
     type is rejected before anything is read.
     """
-    from ..sources.sinks import replace_slice
-
     as_of, label = snapshot_label(upload_type, L.to_date(run_date))
-    snap = snapshot(spark, *_tables(spark, base_dir), as_of).withColumn("date", F.lit(label))
+    loans, bank, adj = _tables(spark, base_dir)
+    if totals:
+        months = update_month_totals(spark, bank, run_date, totals, f"{location}_{totals}")
+        bank = ledger_from_totals(months, bank, as_of, run_date)
+    snap = snapshot(spark, loans, bank, adj, as_of).withColumn("date", F.lit(label))
     replace_slice(spark, table, snap, location, label)
     return spark.table(table).where(F.col("date") == F.lit(label))
 
@@ -423,8 +432,6 @@ def backfill_snapshots(spark: SparkSession, base_dir: str, dates: Sequence, tabl
     restart does just the missing dates. A date without active loans gets an empty
     slice and counts as done. Returns the dates written.
     """
-    from ..sources.sinks import ensure_partitioned_table, replace_slices, slices_present
-
     wanted = L.normalise_dates(dates)
     _check_weekdays(wanted)
     if not wanted:
@@ -437,3 +444,30 @@ def backfill_snapshots(spark: SparkSession, base_dir: str, dates: Sequence, tabl
         group = todo[i:i + dates_per_commit]
         replace_slices(spark, table, snapshot_series(spark, *tables, group), location, group)
     return todo
+
+
+def _loaded(spark: SparkSession, snap: DataFrame, labels: Sequence[dt.date], table: str | None, location: str | None) -> DataFrame:
+    """Replace the slices of ``labels`` and return them as read back, by default in a new table of the work folder."""
+    location = location or f"{new_work_dir(spark, 'snapshots')}/slices"
+    table = table or location.split("/")[-2].replace("-", "_")
+    replace_slices(spark, table, snap, location, labels)
+    return spark.table(table).where(F.col("date").isin(list(labels))).select(SNAPSHOT_COLUMNS)
+
+
+def daily_snapshot_load(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, table: str | None = None,
+                        location: str | None = None) -> DataFrame:
+    """Compute the daily snapshot, replace its slice of ``table`` and return it."""
+    return _loaded(spark, delinquency_snapshot_daily(spark, base_dir, as_of), [L.to_date(as_of)], table, location)
+
+
+def historical_snapshot_load(spark: SparkSession, base_dir: str, run_date=dt.date(2020, 8, 18), table: str | None = None,
+                             location: str | None = None) -> DataFrame:
+    """Compute a run's month-labelled snapshot, replace that month's slice of ``table`` and return it."""
+    label = snapshot_label("historical", L.to_date(run_date))[1]
+    return _loaded(spark, delinquency_snapshot_historical(spark, base_dir, run_date), [label], table, location)
+
+
+def snapshot_series_load(spark: SparkSession, base_dir: str, dates=DEFAULT_SERIES, table: str | None = None,
+                         location: str | None = None) -> DataFrame:
+    """Compute the snapshots of past report dates, replace their slices of ``table`` and return them."""
+    return _loaded(spark, delinquency_snapshot_backfill(spark, base_dir, dates), L.normalise_dates(dates), table, location)

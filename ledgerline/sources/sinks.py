@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,9 +91,13 @@ def slices_present(spark: SparkSession, name: str, partition_col: str = "date")
     return out
 
 
-def publish(df: DataFrame, name: str, location: str | None = None) -> None:
-    """Publish a report under a name, replacing the previous run's result."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(_check_name(name))
+def publish(df: DataFrame, name: str, location: str) -> None:
+    """Publish a result under a name, in place of the last one.
+
+    The rows are written to a folder of their own under ``location`` and the name, a view, is
+    then pointed at it. Readers find the last result or the new one, whole, also while this
+    runs or if it stops. Earlier results stay until their folders are removed.
+    """
+    folder = f"{location}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {_check_name(name)} AS SELECT * FROM parquet.`{folder}`")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..operators.ledger import PAID, adjustments_kept, net, to_date
 from ..plans.loads import BANK_COLUMNS
 from ..session import new_work_dir
+from ..sources.sinks import publish
 from ..sources.tables import SCHEMAS, Tables, table_path
 
 
@@ -64,9 +65,9 @@ def ingest_bank_stream(spark: SparkSession, source_dir: str, loans: DataFrame, o
     A batch holds ``files_per_trigger`` files and reads back only the months it has rows for."""
     target, quarantine = f"{out_dir}/bank_transactions", f"{out_dir}/bank_transactions_quarantine"
     target_schema = SCHEMAS["bank_transactions"] + ", trans_month date"
-    quarantine_schema = SCHEMAS["bank_transactions"] + ", reject_reason string"
+    quarantine_schema = SCHEMAS["bank_transactions"] + ", reject_reason string, trans_month date"
     _ensure_empty(spark, target_schema, target, "trans_month")
-    _ensure_empty(spark, quarantine_schema, quarantine)
+    _ensure_empty(spark, quarantine_schema, quarantine, "trans_month")
     known = loans.select(F.col("loan_id").alias("known_loan")).distinct()
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -83,9 +84,11 @@ def ingest_bank_stream(spark: SparkSession, source_dir: str, loans: DataFrame, o
             (rows.where(F.col("reject_reason").isNull()).select(*BANK_COLUMNS, "trans_month")
              .join(done, ["trans_month", "txn_id"], "left_anti")
              .write.mode("append").partitionBy("trans_month").parquet(target))
-            seen = spark.read.schema(quarantine_schema).parquet(quarantine).select("txn_id")
-            (rows.where(F.col("reject_reason").isNotNull()).select(*BANK_COLUMNS, "reject_reason")
-             .join(seen, "txn_id", "left_anti").write.mode("append").parquet(quarantine))
+            seen = (spark.read.schema(quarantine_schema).parquet(quarantine).where(F.col("trans_month").isin(months))
+                    .select("trans_month", "txn_id"))
+            (rows.where(F.col("reject_reason").isNotNull()).select(*BANK_COLUMNS, "reject_reason", "trans_month")
+             .join(seen, ["trans_month", "txn_id"], "left_anti")
+             .write.mode("append").partitionBy("trans_month").parquet(quarantine))
         finally:
             rows.unpersist()
 
@@ -113,13 +116,14 @@ def running_paid_totals(rows: DataFrame) -> DataFrame:
     return g.withColumn("paid_amt_to_date", (F.col("bank_net") + F.col("adj_net")).cast(PAID))
 
 
-def paid_totals_stream(spark: SparkSession, source_dir: str, as_of, out_path: str, checkpoint_dir: str,
+def paid_totals_stream(spark: SparkSession, source_dir: str, as_of, name: str, location: str, checkpoint_dir: str,
                        available_now: bool = True):
+    """Publish what each loan has paid so far as ``name``, anew after every batch."""
     rows = _ledger_rows(_stream(spark, source_dir, "bank_transactions"),
                         _stream(spark, source_dir, "adjustments"), to_date(as_of))
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        publish(batch, name, location)
 
     writer = (running_paid_totals(rows).writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -133,13 +137,14 @@ def application_counts(apps: DataFrame, accounts: DataFrame, industries: DataFra
         F.count(F.lit(1)).alias("applications"))
 
 
-def application_count_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoint_dir: str,
+def application_count_stream(spark: SparkSession, source_dir: str, name: str, location: str, checkpoint_dir: str,
                              available_now: bool = True):
+    """Publish applications per day and industry as ``name``, anew after every batch."""
     t = Tables(spark, source_dir)
     counts = application_counts(_stream(spark, source_dir, "applications"), t.accounts, t.industries)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        publish(batch, name, location)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -157,16 +162,20 @@ def bank_ledger_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{work}/bank_transactions").select(*BANK_COLUMNS)
 
 
+def _published(spark: SparkSession, label: str, schema: str, run) -> DataFrame:
+    """Run a stream that publishes its result in a new folder, and return the result; it is empty without input."""
+    work = new_work_dir(spark, label)
+    name = work.rsplit("/", 1)[-1].replace("-", "_")
+    publish(spark.createDataFrame([], schema), name, f"{work}/result")
+    run(name, f"{work}/result", f"{work}/_checkpoint")
+    return spark.table(name)
+
+
 def paid_to_date_stream(spark: SparkSession, base_dir: str, as_of=dt.date(2020, 8, 14)) -> DataFrame:
-    work = new_work_dir(spark, "paid-stream")
-    _ensure_empty(spark, "loan_id bigint, bank_net decimal(38,4), adj_net decimal(38,4), "
-                  "paid_amt_to_date decimal(38,4)", f"{work}/paid_to_date")
-    paid_totals_stream(spark, base_dir, as_of, f"{work}/paid_to_date", f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/paid_to_date")
+    schema = "loan_id bigint, bank_net decimal(38,4), adj_net decimal(38,4), paid_amt_to_date decimal(38,4)"
+    return _published(spark, "paid-stream", schema, lambda *out: paid_totals_stream(spark, base_dir, as_of, *out))
 
 
 def daily_application_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "app-stream")
-    _ensure_empty(spark, "app_day date, industry2 int, applications bigint", f"{work}/counts")
-    application_count_stream(spark, base_dir, f"{work}/counts", f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return _published(spark, "app-stream", "app_day date, industry2 int, applications bigint",
+                      lambda *out: application_count_stream(spark, base_dir, *out))

@@ -35,6 +35,19 @@ def test_daily_slice_replaced_on_rerun(spark):
     assert hist.select("date").distinct().collect()[0].date == dt.date(2020, 8, 1)
 
 
+def test_snapshot_loads_return_what_they_computed(spark):
+    work, name = new_work_dir(spark, "test-snapshots"), f"kept_{uuid.uuid4().hex[:8]}"
+    dates = [dt.date(2020, 7, 31), dt.date(2020, 8, 14)]
+    for load, compute, labels, args in [
+            (D.daily_snapshot_load, D.delinquency_snapshot_daily, dates[1:], ()),
+            (D.historical_snapshot_load, D.delinquency_snapshot_historical, [dt.date(2020, 8, 1)], ()),
+            (D.snapshot_series_load, D.delinquency_snapshot_backfill, dates, (dates,))]:
+        got, want = load(spark, _base(), *args, name, f"{work}/s") if args else load(spark, _base(), table=name, location=f"{work}/s"), compute(spark, _base(), *args)
+        assert got.columns == want.columns and {r.date for r in got.select("date").distinct().collect()} == set(labels)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r.date for r in spark.table(name).select("date").distinct().collect()} == {*dates, dt.date(2020, 8, 1)}
+
+
 def test_empty_result_replaces_slice(spark):
     from ledgerline.sources.sinks import replace_slice
 
@@ -67,16 +80,28 @@ def test_backfill_restart_does_only_missing_dates(spark):
 
 def test_bank_load_quarantines_and_is_idempotent(spark):
     out = new_work_dir(spark, "test-load")
-    first = loads.load_bank_transactions(spark, _base(), out)
+    first = loads.bank_transactions_load(spark, _base(), out)
     n = first.count()
-    again = loads.load_bank_transactions(spark, _base(), out)
+    again = loads.bank_transactions_load(spark, _base(), out)
     assert again.count() == n == again.select("txn_id").distinct().count()
     q = spark.read.parquet(f"{out}/bank_transactions_quarantine")
     assert q.where(F.col("reject_reason").isNull()).count() == 0
     assert sorted(r.reject_reason for r in q.select("reject_reason").distinct().collect()) == [
         "null loan_id", "unknown loan_id"]
-    _, bad = loads.load_loans(spark, _base(), out)
-    assert bad >= 0
+
+
+def test_other_loads_write_what_they_return(spark, caplog):
+    out = new_work_dir(spark, "test-loads")
+    for _ in range(2):
+        adjustments = loads.adjustments_load(spark, _base(), out)
+        with caplog.at_level("INFO"):
+            loans = loads.loans_load(spark, _base(), out)
+    raw = spark.read.parquet(f"{_base()}/adjustments.parquet").dropDuplicates(["adj_id"])
+    good = raw.where("trans_type is not null and (loan_id is not null or business_id is not null)")
+    assert sorted(map(str, adjustments.collect())) == sorted(map(str, good.select(adjustments.columns).collect()))
+    assert spark.read.parquet(f"{out}/adjustments_quarantine").count() == raw.count() - good.count() > 0
+    bad = loans.where("bad_dates > 0").count()
+    assert bad > 0 and f"{bad} loans" in caplog.text
 
 
 def test_bank_stream_restart_neither_loses_nor_repeats(spark):

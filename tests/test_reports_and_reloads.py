@@ -25,7 +25,7 @@ def test_reload_moves_rows_between_months_and_to_quarantine(spark):
     out = new_work_dir(spark, "test-reload")
     one = Decimal("1.00")
     for rows in ([(1, 1, jan, one, None, "ACH"), (2, 1, jan, one, None, "ACH")], [(1, 1, feb, one, None, "ACH"), (2, 9, jan, one, None, "ACH")]):
-        loads._write_split(loads.classify_bank(_bank(spark, rows), loans), loads.BANK_COLUMNS, out, "bank")
+        loads.write_split(loads.classify_bank(_bank(spark, rows), loans), loads.BANK_COLUMNS, out, "bank")
     assert [(r.txn_id, r.trans_date) for r in spark.read.parquet(f"{out}/bank").collect()] == [(1, feb)]
     assert [r.txn_id for r in spark.read.parquet(f"{out}/bank_quarantine").collect()] == [2]
 
@@ -47,3 +47,23 @@ def test_published_reports_are_replaced(spark):
     assert first == again and {r.report: r.column_count for r in first} == {
         "write_off_report": 16, "application_feed": 17, "sales_rep_metrics": 19}
     assert spark.table("write_off_report").agg(F.count("*")).first()[0] == {r.report: r.row_count for r in first}["write_off_report"]
+
+
+def test_readers_find_a_whole_report_while_it_is_replaced(spark):
+    from ledgerline.sources.sinks import publish
+
+    folder, name = new_work_dir(spark, "test-publish"), "report_replaced_test"
+    publish(spark.range(3), name, folder)
+    reader = spark.table(name)
+
+    def fail(batches):
+        yield from batches
+        raise RuntimeError("stopped")
+
+    try:
+        publish(spark.range(9).mapInArrow(fail, "id long"), name, folder)
+    except Exception as stopped:
+        assert "stopped" in str(stopped)
+    assert spark.table(name).count() == 3
+    publish(spark.range(5).withColumn("more", F.lit(1)), name, folder)
+    assert spark.table(name).count() == 5 and spark.table(name).columns == ["id", "more"] and reader.count() == 3
