@@ -7,9 +7,7 @@ fitted on an executor in ``applyInPandas``:
 * exploratory: minimum-residual (unweighted least squares) loadings by
   iterated principal axes, then Kaiser-normalised varimax rotation;
 * parallel analysis: observed reduced-matrix eigenvalues against those of
-  random normal data of the same shape and missing pattern, generated by Spark
-  from hashes of (respondent, replicate, item) so replicates do not depend on
-  partitioning;
+  correlation matrices of unrelated items, drawn for the same number of answers;
 * confirmatory: maximum-likelihood fit of correlated-factor models with marker
   loadings fixed at 1, by Fisher scoring, with chi-square, CFI, TLI, RMSEA
   (and interval), SRMR, AIC and BIC.
@@ -21,12 +19,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
 from .distributions import chi2_upper, rmsea_interval
-from .reliability import FORM_ITEMS, comoments, correlation, listwise_covariance, pairwise
+from .reliability import FORM_ITEMS, listwise_covariance, pairwise
 
 # Factors retained per form in the exploratory solution.
 EFA_FACTORS = {"A": 8, "B": 5}
@@ -179,14 +177,17 @@ def arrange(load: np.ndarray) -> np.ndarray:
 EFA_SCHEMA = "form string, item string, factor int, loading double, communality double"
 
 
+def rotated_loadings(r: np.ndarray, m: int) -> np.ndarray:
+    """Varimax-rotated loadings of ``m`` factors; correlations that are not known count as 0."""
+    return arrange(varimax(minres(np.where(np.isnan(r), 0.0, r), m)))
+
+
 def efa(pairs: DataFrame, n_factors: dict[str, int] = EFA_FACTORS, forms=FORM_ITEMS) -> DataFrame:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         form = pdf["form"].iloc[0]
         items = forms[form]
         k, m = len(items), n_factors[form]
-        r = _matrix(pdf, "correlation", k, 1.0)
-        r = np.where(np.isnan(r), 0.0, r)
-        load = arrange(varimax(minres(r, m)))
+        load = rotated_loadings(_matrix(pdf, "correlation", k, 1.0), m)
         comm = (load ** 2).sum(axis=1)
         rows = [(form, items[i], f + 1, float(load[i, f]), float(comm[i])) for i in range(k) for f in range(m)]
         return pd.DataFrame(rows, columns=["form", "item", "factor", "loading", "communality"])
@@ -198,70 +199,96 @@ def salient(loadings: DataFrame, cutoff: float = 0.3) -> DataFrame:
     return loadings.where(F.abs("loading") >= cutoff).select("form", "item", "factor", "loading")
 
 
-# ---------------------------------------------------------------- parallel analysis
+FIT_SCHEMA = ("form string, factor int, explained double, cumulative double, respondents long, df int, chi_square double, "
+              "rmsea double, rmsea_low double, rmsea_high double")
 
 
-def _hash_normal(*cols) -> F.Column:
-    """Standard normal value from two independent 53-bit hashes (Box-Muller)."""
-    scale = float(2 ** 53)
-    mask = F.lit((1 << 53) - 1)
-    u1 = (F.xxhash64(*cols, F.lit("u1")).bitwiseAND(mask).cast("double") + 1.0) / (scale + 1.0)
-    u2 = F.xxhash64(*cols, F.lit("u2")).bitwiseAND(mask).cast("double") / scale
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+def loadings_fit(r: np.ndarray, load: np.ndarray, n: int) -> dict:
+    """How far the correlations that ``load`` implies are from ``r``, seen on ``n`` respondents.
 
+    The test statistic is the likelihood discrepancy with Bartlett's correction. It is null, with
+    the root mean square error of approximation, where either matrix is not positive definite.
+    """
+    p, k = load.shape
+    df = ((p - k) ** 2 - (p + k)) // 2
+    implied = load @ load.T
+    np.fill_diagonal(implied, 1.0)
+    out = {"df": df, "chi_square": None, "rmsea": None, "rmsea_low": None, "rmsea_high": None}
+    if np.isnan(r).any() or min(np.linalg.eigvalsh(r)[0], np.linalg.eigvalsh(implied)[0]) < 1e-8:
+        return out
+    ratio = np.linalg.solve(implied, r)
+    chi = (np.trace(ratio) - np.linalg.slogdet(ratio)[1] - p) * (n - 1 - (2 * p + 5) / 6 - 2 * k / 3)
+    low, high = rmsea_interval(chi, df, n - 1)
+    return out | {"chi_square": chi, "rmsea": float(np.sqrt(max(0.0, chi - df) / (df * (n - 1)))), "rmsea_low": low, "rmsea_high": high}
 
-EIGEN_SCHEMA = "form string, grp string, factor int, eigenvalue double"
 
+def efa_fit(pairs: DataFrame, respondents: DataFrame, n_factors: dict[str, int] = EFA_FACTORS, forms=FORM_ITEMS) -> DataFrame:
+    """Variance that each factor explains, and the fit of each form's solution.
 
-def reduced_eigenvalues(pairs: DataFrame, forms=FORM_ITEMS) -> DataFrame:
-    """Eigenvalues of each correlation matrix with squared multiple correlations
-    on the diagonal, per (form, grp)."""
+    ``respondents`` has the number ``n`` of a form's rows, missing answers or not.
+    """
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        form, grp = pdf["form"].iloc[0], pdf["grp"].iloc[0]
-        k = len(forms[form])
-        r = _matrix(pdf, "correlation", k, 1.0)
-        r = np.where(np.isnan(r), 0.0, r)
-        rr = r.copy()
-        np.fill_diagonal(rr, smc(r))
-        vals = np.sort(np.linalg.eigvalsh(rr))[::-1]
-        return pd.DataFrame({"form": form, "grp": grp, "factor": np.arange(1, k + 1), "eigenvalue": vals})
+        form = pdf["form"].iloc[0]
+        r = _matrix(pdf, "correlation", len(forms[form]), 1.0)
+        load = rotated_loadings(r, n_factors[form])
+        n = int(pdf["respondents"].iloc[0])
+        explained = (load ** 2).sum(axis=0) / len(r)
+        return pd.DataFrame({"form": form, "factor": np.arange(1, load.shape[1] + 1), "explained": explained,
+                             "cumulative": explained.cumsum(), "respondents": n} | loadings_fit(r, load, n))[
+            [c.split()[0] for c in FIT_SCHEMA.split(", ")]]
+
+    counted = pairs.join(F.broadcast(respondents.select("form", F.col("n").alias("respondents"))), "form")
+    return counted.groupBy("form").applyInPandas(fit, FIT_SCHEMA)
+
+
+# ---------------------------------------------------------------- parallel analysis
 
-    return pairs.groupBy("form", "grp").applyInPandas(fit, EIGEN_SCHEMA)
 
+PARALLEL_SCHEMA = ("form string, factor int, observed double, random_mean double, random_q95 double, retained boolean, "
+                   "n_factors int")
 
-def _correlations(moments: DataFrame, forms=FORM_ITEMS) -> DataFrame:
-    n, sa, sb, saa, sbb, sab = (F.col(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab"))
-    corr = correlation(n, sa, sb, saa, sbb, sab)
-    order = F.create_map(*[x for form, its in forms.items() for k, it in enumerate(its)
-                           for x in (F.lit(f"{form}:{it}"), F.lit(k))])
-    pa = order[F.concat(F.col("form"), F.lit(":"), F.col("a"))]
-    pb = order[F.concat(F.col("form"), F.lit(":"), F.col("b"))]
-    return (moments.select("form", "grp", pa.alias("pos_a"), pb.alias("pos_b"), corr.alias("correlation"))
-            .where(F.col("pos_a").isNotNull() & F.col("pos_b").isNotNull()))
 
+def reduced_eigenvalues(r: np.ndarray) -> np.ndarray:
+    """Eigenvalues, largest first, with squared multiple correlations on the diagonal."""
+    reduced = r.copy()
+    np.fill_diagonal(reduced, smc(r))
+    return np.sort(np.linalg.eigvalsh(reduced))[::-1]
 
-def parallel_analysis(df: DataFrame, replicates: int = 20, forms=FORM_ITEMS, seed: int = 17) -> DataFrame:
+
+def random_correlations(rng: np.random.Generator, n: int, p: int) -> np.ndarray:
+    """Correlations of ``p`` unrelated normal items over ``n`` respondents, drawn without drawing the respondents.
+
+    The items' co-moments are a triangular matrix times its transpose, with independent
+    normal values below the diagonal and chi values of falling degrees of freedom on it.
+    """
+    root = np.tril(rng.normal(size=(p, p)), -1)
+    root[np.diag_indices(p)] = np.sqrt(rng.chisquare(np.maximum(n - 1 - np.arange(p), 1)))
+    root /= np.sqrt((root ** 2).sum(axis=1))[:, None]
+    return root @ root.T
+
+
+def parallel_analysis(df: DataFrame, replicates: int = 200, forms=FORM_ITEMS, seed: int = 17) -> DataFrame:
     """Per form and factor: observed reduced eigenvalue, mean and 95th percentile
     over random replicates, and the number of leading factors whose observed
-    eigenvalue exceeds the replicate mean."""
-    items = sorted({it for its in forms.values() for it in its}, key=lambda s: (s[0], int(s[1:])))
-    observed = reduced_eigenvalues(_correlations(comoments(df, items).withColumn("grp", F.lit("observed")), forms))
-    reps = df.select("respondent_id", "form", *items).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    sim_cols = [F.when(F.col(it).isNotNull(), _hash_normal(F.lit(seed), F.col("respondent_id"), F.col("replicate"),
-                                                          F.lit(it))).alias(it) for it in items]
-    sim = reps.select("form", F.col("replicate").cast("string").alias("replicate"), *sim_cols)
-    simulated = reduced_eigenvalues(_correlations(comoments(sim, items, "replicate"), forms))
-    random = simulated.groupBy("form", "factor").agg(
-        F.avg("eigenvalue").alias("random_mean"), F.percentile("eigenvalue", 0.95).alias("random_q95"))
-    j = observed.select("form", "factor", F.col("eigenvalue").alias("observed")).join(random, ["form", "factor"])
-    j = j.withColumn("exceeds", F.col("observed") > F.col("random_mean"))
-    j = j.withColumn("first_fail", F.min(F.when(~F.col("exceeds"), F.col("factor"))).over(
-        Window.partitionBy("form")))
-    n_factors = F.coalesce(F.col("first_fail") - 1, F.max("factor").over(Window.partitionBy("form")))
-    return j.select("form", "factor", "observed", "random_mean", "random_q95",
-                    (F.col("factor") < F.coalesce(F.col("first_fail"), F.lit(10 ** 6))).alias("retained"),
-                    n_factors.cast("int").alias("n_factors"))
+    eigenvalue exceeds the replicate mean.
+
+    Replicates have as many respondents as answered both items of a pair, on
+    average over the pairs, which is how missing answers widen the random eigenvalues.
+    """
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        form = pdf["form"].iloc[0]
+        p = len(forms[form])
+        r = _matrix(pdf, "correlation", p, 1.0)
+        observed = reduced_eigenvalues(np.where(np.isnan(r), 0.0, r))
+        rng = np.random.default_rng([seed, list(forms).index(form)])
+        n = max(int(pdf["n"].mean()), 2)
+        random = np.array([reduced_eigenvalues(random_correlations(rng, n, p)) for _ in range(replicates)])
+        mean = random.mean(axis=0)
+        kept = np.cumprod(observed > mean).astype(bool)
+        return pd.DataFrame({"form": form, "factor": np.arange(1, p + 1), "observed": observed, "random_mean": mean,
+                             "random_q95": np.quantile(random, 0.95, axis=0), "retained": kept, "n_factors": int(kept.sum())})
+
+    return pairwise(df, forms).groupBy("form").applyInPandas(compare, PARALLEL_SCHEMA)
 
 
 # ---------------------------------------------------------------- confirmatory
@@ -559,7 +586,13 @@ def salient_loadings(spark: SparkSession, base_dir: str, cutoff: float = 0.3) ->
     return salient(exploratory_factor_loadings(spark, base_dir), cutoff)
 
 
-def parallel_factor_count(spark: SparkSession, base_dir: str, replicates: int = 20) -> DataFrame:
+def exploratory_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the exploratory factors describe the questionnaire: variance explained and goodness of fit."""
+    survey = _survey(spark, base_dir)
+    return efa_fit(pairwise(survey), survey.groupBy("form").agg(F.count("*").alias("n")))
+
+
+def parallel_factor_count(spark: SparkSession, base_dir: str, replicates: int = 200) -> DataFrame:
     return parallel_analysis(_survey(spark, base_dir), replicates)
 
 

@@ -191,8 +191,10 @@ def item_drop(df: DataFrame) -> DataFrame:
     rbar = (F.col("sum_r") - F.col("r_rest")) / (F.col("n_pairs") - (F.col("k") - 1))
     raw, std = _alpha(k, trace, total, rbar)
     r_drop = F.col("cov_rest") / F.sqrt(F.col("var_i") * total)
-    stats = df.unpivot(["form"], _all_items(), "item", "value").groupBy("form", "item").agg(
-        F.avg("value").alias("item_mean"), F.stddev_samp("value").alias("item_sd"))
+    n, total_i = F.col("n"), F.col("sa")
+    stats = comoments(df, _all_items()).where((F.col("a") == F.col("b")) & (n > 0)).select(
+        "form", F.col("a").alias("item"), (total_i / n).alias("item_mean"),
+        F.when(n > 1, F.sqrt((F.col("saa") - total_i * total_i / n) / (n - 1))).alias("item_sd"))
     return j.join(stats, ["form", "item"], "left").select(
         "form", "scale", "item", raw.alias("raw_alpha"), std.alias("std_alpha"), r_drop.alias("r_drop"),
         "item_mean", "item_sd")

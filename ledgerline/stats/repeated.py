@@ -13,16 +13,17 @@ Each stratum's variance is its residual sum of squares over its dimension;
 where the ordering needed for non-negative variance components fails,
 neighbouring strata are pooled. The innermost random effect has one
 observation per cell, so its variance is reported summed with the residual.
-Spark computes every sum of squares by grouped aggregation over the long
-table; only the four-row model table is finished in Python.
+Every sum of squares is a projection of the cells' means and covariances, which
+one aggregate over the wide table gives: 44 numbers, however many participants.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -70,45 +71,34 @@ def cell_summary(long: DataFrame) -> DataFrame:
             .withColumn("upper", F.col("mean") + F.col("se")))
 
 
-def complete_participants(long: DataFrame, id_col: str = "participant_id") -> DataFrame:
-    """Rows of participants with all eight scores present."""
-    w = Window.partitionBy(id_col)
-    return (long.withColumn("_missing", F.sum(F.col("score").isNull().cast("int")).over(w))
-            .where(F.col("_missing") == 0).drop("_missing"))
-
-
 MODELS = ("mean", "drink", "additive", "interaction")
 FIXED_COUNT = {"mean": 1, "drink": 4, "additive": 5, "interaction": 8}
 
 
-def strata_sums(long: DataFrame, id_col: str = "participant_id") -> DataFrame:
-    """Residual sums of squares per stratum for each of the four models, with n."""
-    x = complete_participants(long, id_col)
-    # Means of design cells are small tables: 4 drinks, 2 lightings, 8 cells.
-    d_mean = x.groupBy("drink").agg(F.avg("score").alias("m_d"))
-    l_mean = x.groupBy("lights").agg(F.avg("score").alias("m_l"))
-    c_mean = x.groupBy("drink", "lights").agg(F.avg("score").alias("m_c"))
-    g_mean = x.agg(F.avg("score")).scalar()
-    x = (x.join(F.broadcast(d_mean), "drink").join(F.broadcast(l_mean), "lights")
-         .join(F.broadcast(c_mean), ["drink", "lights"]).withColumn("m_g", g_mean))
-    fitted = {"mean": F.col("m_g"), "drink": F.col("m_d"), "additive": F.col("m_d") + F.col("m_l") - F.col("m_g"),
-              "interaction": F.col("m_c")}
-    x = x.select(id_col, "drink", "lights", *[(F.col("score") - f).alias(f"r_{m}") for m, f in fitted.items()])
-    subj = Window.partitionBy(id_col)
-    subj_drink = Window.partitionBy(id_col, "drink")
-    cols = []
-    for m in MODELS:
-        r = F.col(f"r_{m}")
-        cols += [F.avg(r).over(subj).alias(f"s_{m}"), F.avg(r).over(subj_drink).alias(f"sd_{m}")]
-    x = x.select("*", *cols)
-    aggs = [F.countDistinct(id_col).alias("n_subjects"), F.count(F.lit(1)).alias("n_rows")]
-    for m in MODELS:
-        r, s, sd = F.col(f"r_{m}"), F.col(f"s_{m}"), F.col(f"sd_{m}")
-        # Summed over rows, each subject mean counts eight times and each
-        # subject-drink mean twice, as the stratum sums of squares require.
-        aggs += [F.sum(s * s).alias(f"ss1_{m}"), F.sum((sd - s) ** 2).alias(f"ss2_{m}"),
-                 F.sum((r - sd) ** 2).alias(f"ss3_{m}")]
-    return x.agg(*aggs)
+# Cells of the wide table, by drink and then lighting, and the projections onto the three strata of a participant's cells.
+CELLS = [f"pints{d}_{light}" for d in DRINK_LEVELS for light in LIGHT_LEVELS]
+_DRINK_MEANS = np.kron(np.eye(4), np.full((2, 2), 0.5))
+STRATA = [np.full((8, 8), 0.125), _DRINK_MEANS - 0.125, np.eye(8) - _DRINK_MEANS]
+
+
+def cell_moments(wide: DataFrame) -> DataFrame:
+    """One row: number ``n`` of participants with all eight scores, each cell's mean and each pair's covariance (divisor n)."""
+    scores = wide.select([F.col(c).cast("double").alias(c) for c in CELLS]).dropna()
+    pairs = [F.covar_pop(CELLS[i], CELLS[j]).alias(f"c{i}_{j}") for i in range(8) for j in range(i + 1)]
+    return scores.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(CELLS)], *pairs).where("n > 0")
+
+
+def _means_and_covariance(row: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    cov = np.array([[row[f"c{max(i, j)}_{min(i, j)}"] for j in range(8)] for i in range(8)])
+    return np.array([row[f"m{i}"] for i in range(8)]), cov
+
+
+def strata_sums(means: np.ndarray, cov: np.ndarray, n: int) -> dict[str, list[float]]:
+    """Residual sums of squares of the three strata, for each of the four models."""
+    drink = _DRINK_MEANS @ means
+    light = np.tile(means.reshape(4, 2).mean(axis=0), 4)
+    fitted = {"mean": means.mean(), "drink": drink, "additive": drink + light - means.mean(), "interaction": means}
+    return {m: [n * float(np.trace(p @ (cov + np.outer(means - f, means - f)))) for p in STRATA] for m, f in fitted.items()}
 
 
 def _pool(ss: list[float], dims: list[float]) -> list[float]:
@@ -131,14 +121,12 @@ def _pool(ss: list[float], dims: list[float]) -> list[float]:
     return out
 
 
-def fit_models(row: dict) -> list[dict]:
-    n = int(row["n_subjects"])
-    big_n = int(row["n_rows"])
+def fit_models(sums: dict[str, list[float]], n: int) -> list[dict]:
+    big_n = 8 * n
     dims = [n, 3 * n, 4 * n]
     out, prev = [], None
     for i, m in enumerate(MODELS):
-        ss = [float(row[f"ss1_{m}"]), float(row[f"ss2_{m}"]), float(row[f"ss3_{m}"])]
-        lam = _pool(ss, dims)
+        lam = _pool(sums[m], dims)
         if min(lam) <= 0:
             loglik = float("inf")
         else:
@@ -159,46 +147,42 @@ MODEL_SCHEMA = ("model string, df int, aic double, bic double, log_lik double, t
                 "p_value double, lambda1 double, lambda2 double, lambda3 double, n_subjects long")
 
 
-def model_table(long: DataFrame) -> DataFrame:
-    sums = strata_sums(long).withColumn("k", F.lit(1))
+def model_table(wide: DataFrame) -> DataFrame:
+    """Fits of the four nested models; no rows if no participant has all scores."""
+    def fit(rows):
+        for pdf in rows:
+            for _, row in pdf.iterrows():
+                n = int(row["n"])
+                yield pd.DataFrame(fit_models(strata_sums(*_means_and_covariance(row), n), n))
+
+    return cell_moments(wide).mapInPandas(fit, MODEL_SCHEMA)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(fit_models(pdf.iloc[0].to_dict()))
 
-    return sums.groupBy("k").applyInPandas(fit, MODEL_SCHEMA)
+def _terms() -> dict[str, tuple[np.ndarray, int]]:
+    """Contrast codes over the cells and the stratum that each term lies in."""
+    light = np.tile([LIGHT_CONTRAST["dimvbright"][v] for v in LIGHT_LEVELS.values()], 4)
+    drinks = {f"drink{name}": np.repeat(codes, 2) for name, codes in DRINK_CONTRASTS.items()}
+    return ({"(Intercept)": (np.ones(8), 0)} | {name: (code, 1) for name, code in drinks.items()} | {"lightsdimvbright": (light, 2)}
+            | {f"{name}:lightsdimvbright": (code * light, 2) for name, code in drinks.items()})
 
 
-def contrasts(long: DataFrame, id_col: str = "participant_id") -> DataFrame:
+def contrasts(wide: DataFrame) -> DataFrame:
     """Contrast estimates of the interaction model with standard errors at the
     maximum-likelihood variances of its strata."""
-    spark = long.sparkSession
-    codes = spark.createDataFrame(
-        [(f"{d} Pints", light, *[DRINK_CONTRASTS[c][i] for c in DRINK_CONTRASTS], LIGHT_CONTRAST["dimvbright"][light])
-         for i, d in enumerate(DRINK_LEVELS) for light in LIGHT_LEVELS.values()],
-        "drink string, lights string, alcvno int, twov46 int, fourv6 int, dimvbright int")
-    x = complete_participants(long, id_col).join(F.broadcast(codes), ["drink", "lights"])
-    terms = {"(Intercept)": (F.lit(1.0), 0)}
-    for c in DRINK_CONTRASTS:
-        terms[f"drink{c}"] = (F.col(c).cast("double"), 1)
-    terms["lightsdimvbright"] = (F.col("dimvbright").cast("double"), 2)
-    for c in DRINK_CONTRASTS:
-        terms[f"drink{c}:lightsdimvbright"] = (F.col(c).cast("double") * F.col("dimvbright"), 2)
-    aggs = []
-    for i, (name, (code, _)) in enumerate(terms.items()):
-        aggs += [F.sum(code * F.col("score")).alias(f"xy{i}"), F.sum(code * code).alias(f"xx{i}")]
-    sums = x.agg(*aggs).withColumn("k", F.lit(1))
-    lam = (model_table(long).where(F.col("model") == "interaction")
-           .select(F.lit(1).alias("k"), "lambda1", "lambda2", "lambda3"))
-    # Both sides are single-row aggregates.
-    j = sums.join(F.broadcast(lam), "k")
-    lam_cols = [F.col("lambda1"), F.col("lambda2"), F.col("lambda3")]
-    rows = []
-    for i, (name, (_, stratum)) in enumerate(terms.items()):
-        est = F.col(f"xy{i}") / F.col(f"xx{i}")
-        se = F.sqrt(lam_cols[stratum] / F.col(f"xx{i}"))
-        rows.append(F.struct(F.lit(name).alias("term"), est.alias("estimate"), se.alias("std_error"),
-                             (est / se).alias("t_value")))
-    return j.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    def estimate(rows):
+        for pdf in rows:
+            for _, row in pdf.iterrows():
+                n = int(row["n"])
+                means, cov = _means_and_covariance(row)
+                lam = _pool(strata_sums(means, cov, n)["interaction"], [n, 3 * n, 4 * n])
+                out = []
+                for term, (code, stratum) in _terms().items():
+                    size = float(code @ code)
+                    value, error = float(code @ means) / size, math.sqrt(lam[stratum] / (n * size))
+                    out.append((term, value, error, value / error if error else None))
+                yield pd.DataFrame(out, columns=["term", "estimate", "std_error", "t_value"])
+
+    return cell_moments(wide).mapInPandas(estimate, "term string, estimate double, std_error double, t_value double")
 
 
 # ---------------------------------------------------------------- jobs on a folder of tables
@@ -217,9 +201,9 @@ def trial_cell_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_measures_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_table(_long(spark, base_dir)).select("model", "df", "aic", "bic", "log_lik", "test", "l_ratio",
+    return model_table(Tables(spark, base_dir).trial_scores).select("model", "df", "aic", "bic", "log_lik", "test", "l_ratio",
                                                        "p_value")
 
 
 def repeated_measures_contrasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return contrasts(_long(spark, base_dir))
+    return contrasts(Tables(spark, base_dir).trial_scores)

@@ -146,8 +146,7 @@ def test_mixed_models_match_brute_force(spark):
                            for d, l in cells])
     cols = ["participant_id"] + [f"pints{d}_{l}" for d, l in cells]
     wide = spark.createDataFrame(pd.DataFrame(rows, columns=cols))
-    long = RM.long_scores(wide)
-    fits = {r.model: r for r in RM.model_table(long).collect()}
+    fits = {r.model: r for r in RM.model_table(wide).collect()}
     y = np.array([r[1:] for r in rows])
     code = np.array([[RM.DRINK_CONTRASTS[c][RM.DRINK_LEVELS.index(d)] for c in RM.DRINK_CONTRASTS] for d, _ in cells])
     light = np.array([[-1 if l == "dim" else 1] for _, l in cells])
@@ -155,7 +154,7 @@ def test_mixed_models_match_brute_force(spark):
     fit = fits["interaction"]
     ll, beta = _gls_loglik(y, x, (fit.lambda1, fit.lambda2, fit.lambda3), n)
     assert math.isclose(fit.log_lik, ll, rel_tol=1e-9)
-    est = {r.term: r.estimate for r in RM.contrasts(long).collect()}
+    est = {r.term: r.estimate for r in RM.contrasts(wide).collect()}
     assert math.isclose(est["(Intercept)"], beta[0], rel_tol=1e-9)
     assert math.isclose(est["drinkalcvno:lightsdimvbright"], beta[5], rel_tol=1e-6, abs_tol=1e-9)
     # The ML variances maximise the likelihood: nudging them lowers it.
@@ -183,3 +182,36 @@ def test_parallel_analysis_finds_planted_factors(spark):
         pdf[extra] = None
     got = FA.parallel_analysis(spark.createDataFrame(pdf), replicates=10, forms={"A": items}).first()
     assert got.n_factors == 3
+
+
+def test_fit_of_planted_factors(spark):
+    rng = np.random.default_rng(23)
+    n, items = 3000, RL.FORM_ITEMS["A"]
+    weight = np.zeros((30, 3))
+    for i, item in enumerate(items):
+        weight[i, "psn".index(item[0])] = 0.7
+    data = rng.normal(size=(n, 3)) @ weight.T + rng.normal(size=(n, 30)) * np.sqrt(0.51)
+    frame = pd.DataFrame(data, columns=items).assign(form="A", s14=None)
+    pairs = RL.pairwise(spark.createDataFrame(frame), {"A": items})
+    size = spark.createDataFrame([("A", n)], "form string, n long")
+    got = FA.efa_fit(pairs, size, {"A": 3}, {"A": items}).toPandas()
+    assert got["cumulative"].iloc[-1] == pytest.approx(0.49, abs=0.02) and got["factor"].tolist() == [1, 2, 3]
+    assert set(got["df"]) == {348} and set(got["respondents"]) == {n}
+    # The right number of factors fits as closely as chance allows; too few do not.
+    assert got["chi_square"][0] < 348 + 4 * np.sqrt(2 * 348) and got["rmsea_low"][0] <= got["rmsea"][0] <= got["rmsea_high"][0] < 0.02
+    poor = FA.efa_fit(pairs, size, {"A": 2}, {"A": items}).first()
+    assert poor.rmsea_low > 0.05
+    r = np.corrcoef(data.T)
+    load = FA.rotated_loadings(r, 3)
+    implied = load @ load.T - np.diag((load ** 2).sum(axis=1)) + np.eye(30)
+    want = (np.trace(np.linalg.inv(implied) @ r) - np.log(np.linalg.det(r) / np.linalg.det(implied)) - 30) * (n - 1 - 65 / 6 - 2)
+    assert got["chi_square"][0] == pytest.approx(want, rel=1e-6)
+    r[0, 1] = r[1, 0] = np.nan
+    assert FA.loadings_fit(r, load, n)["rmsea"] is None
+
+
+def test_random_correlations_are_those_of_random_answers():
+    rng = np.random.default_rng(29)
+    drawn = np.array([FA.random_correlations(rng, 12, 4)[2, 1] for _ in range(4000)])
+    answers = np.array([np.corrcoef(rng.normal(size=(4, 12)))[2, 1] for _ in range(4000)])
+    assert np.quantile(drawn, [0.1, 0.5, 0.9]) == pytest.approx(np.quantile(answers, [0.1, 0.5, 0.9]), abs=0.03)
