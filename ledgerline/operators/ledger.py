@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import dense_rank_of_pairs
+
 # Loans never reported (test and house loans of the servicing view).
 EXCLUDED_LOANS = (1, 34, 57, 312)
 # Adjustment types left out of paid-to-date (along with a null type).
@@ -174,8 +176,9 @@ def adjustment_loan_rank(adj: DataFrame, as_of) -> DataFrame:
     (newest id first, null last) within its business."""
     a = adj.where((F.col("trans_date") <= F.lit(to_date(as_of))) & adjustments_kept(adj))
     a = dedupe(a.select("adj_id", "business_id", "loan_id"), "adj_id")
-    w = Window.partitionBy("business_id").orderBy(F.col("loan_id").desc_nulls_last())
-    return a.select("adj_id", "business_id", "loan_id", F.dense_rank().over(w).cast("int").alias("rnk"))
+    ranks = dense_rank_of_pairs(a, "business_id", "loan_id", "rnk").toDF("_business", "_loan", "rnk")
+    same = F.col("business_id").eqNullSafe(F.col("_business")) & F.col("loan_id").eqNullSafe(F.col("_loan"))
+    return a.join(ranks, same).select("adj_id", "business_id", "loan_id", "rnk")
 
 
 def collections_by_channel(bank: DataFrame, as_of) -> DataFrame:

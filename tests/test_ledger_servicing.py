@@ -122,3 +122,15 @@ def test_remaining_term(spark):
                                                    F.col("p"), F.col("pay")).alias("r")).collect()]
     assert round(got[0], 4) == 1.0144 and round(got[1], 4) == 1.9959 and round(got[2], 4) == 0.2917
     assert got[3] is None
+
+
+def test_ranks_of_a_group_that_spans_many_ranges(spark):
+    from ledgerline.operators.ranking import dense_rank_of_pairs
+
+    rows = [(None, i % 700) for i in range(1500)] + [(b, v) for b in range(40) for v in (None, b, b + 1, b + 1)] + [(None, None)]
+    got = dense_rank_of_pairs(spark.createDataFrame(rows, "b long, v long"), "b", "v", "rank").collect()
+    groups = {}
+    for b, v in set(rows):
+        groups.setdefault(b, []).append(v)
+    want = {(b, v, i + 1) for b, vs in groups.items() for i, v in enumerate(sorted(vs, key=lambda v: (v is None, -(v or 0))))}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
