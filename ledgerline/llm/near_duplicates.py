@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import text_slices
@@ -158,7 +158,8 @@ def _term_sets(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
 def _links(pairs: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose exact Jaccard similarity, weighted or plain, reaches the threshold."""
     def verify(batches):
-        for batch in batches:
+        # A long document can stand in many pairs: hold the shingles of a few at a time.
+        for batch in (part for half in text_slices(batches, "p") for part in text_slices([half], "q")):
             a, b, score = [], [], []
             for x, y, p, q in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "p", "q"))):
                 p, q = np.frombuffer(p, _ENTRY), np.frombuffer(q, _ENTRY)
@@ -193,38 +194,34 @@ def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(mixed, ["band", "key"], "left_semi").select("id", "class").distinct()
 
 
-def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, rarity, similarity: float) -> DataFrame:
+def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
     """All pairs of documents of different classes that can reach the threshold.
 
-    The shingles of every document stand in one order, rare ones first. What two
-    documents have in common begins at their first common shingle, so from there on
-    both must hold as much as the threshold asks of their sizes. That is only so near
-    the start, and in the smaller document nearer still; shingles of a template come later.
+    The shingles of every document stand in one order: those that the fewest of these
+    documents have come first. What two documents have in common begins at their first
+    common shingle, so from there on both must hold as much as the threshold asks of their
+    sizes. That is only so near the start, and in the smaller document nearer still;
+    shingles of a template come later.
     """
-    def begin(batches):
+    def spread(batches):
         for part in text_slices(batches, "terms"):
-            sizes, weights, firsts, rests = [], [], [], []
-            for packed in part.column("terms").to_pylist():
-                entries = np.frombuffer(packed, _ENTRY)
-                known = rarity.value[(entries["term"] % np.uint64(len(rarity.value))).astype(np.int64)]
-                entries = entries[np.lexsort((entries["term"], -known))]
-                rest = np.cumsum(entries["weight"][::-1].astype(np.float64))[::-1]
-                count = np.arange(len(entries), 0, -1)
-                near = (count >= similarity * len(entries) - _SLACK) | (rest >= similarity * rest[0] - _SLACK)
-                sizes.append(len(entries)), weights.append(rest[0])
-                firsts.append(entries["term"][near].view(np.int64)), rests.append(rest[near])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(sizes, pa.int32()), pa.array(weights, pa.float64()),
-                 pa.array(firsts, pa.list_(pa.int64())), pa.array(rests, pa.list_(pa.float64()))],
-                ["id", "size", "weight", "first", "rest"])
-
-    starts = terms.mapInArrow(begin, "id long, size int, weight double, first array<long>, rest array<double>")
-    rows = (starts.join(undecided, "id")
-            .select("id", "class", "size", "weight", F.posexplode(F.arrays_zip("first", "rest")).alias("at", "e"))
-            .select("id", "class", "size", "weight", F.col("e.first").alias("term"),
-                    (F.col("size") - F.col("at")).alias("count"), F.col("e.rest").alias("rest")))
-    lists = rows.groupBy("term").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rows = rows.join(lists.select("term"), "term").checkpoint()
+            packed = [np.frombuffer(p, _ENTRY) for p in part.column("terms").to_pylist()]
+            at = np.repeat(np.arange(len(packed)), [len(p) for p in packed])
+            entries = np.concatenate(packed) if packed else np.empty(0, _ENTRY)
+            yield pa.RecordBatch.from_pydict({"id": part.column("id").to_numpy()[at], "class": part.column("class").to_numpy()[at],
+                                              "term": entries["term"].view(np.int64), "weight": entries["weight"]})
+
+    rows = terms.join(undecided, "id").select("id", "class", "terms").mapInArrow(spread, "id long, class long, term long, weight float")
+    known = rows.groupBy("term").agg(F.count("*").alias("docs"), F.min("class").alias("low"), F.max("class").alias("high")).where("docs > 1")
+    # Shingles of one document only come first and lead to no other.
+    rows = rows.join(known.select("term", "docs", (F.col("low") < F.col("high")).alias("shared")), "term", "left")
+    order = Window.partitionBy("id").orderBy(F.coalesce("docs", F.lit(1)).desc(), F.desc("term"))
+    whole = Window.partitionBy("id")
+    rows = rows.select("id", "class", "term", "shared", F.row_number().over(order).alias("count"),
+                       F.sum(F.col("weight").cast("double")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("rest"),
+                       F.count("*").over(whole).alias("size"), F.sum(F.col("weight").cast("double")).over(whole).alias("weight"))
+    near = f"count >= {similarity}D * size - {_SLACK}D or rest >= {similarity}D * weight - {_SLACK}D"
+    rows = rows.where("shared").where(near).drop("shared").checkpoint()
     share = similarity / (1 + similarity)
     smaller = rows.where(f"count >= {2 * share}D * size - {_SLACK}D or rest >= {2 * share}D * weight - {_SLACK}D")
     return (smaller.alias("x").join(rows.alias("y"), F.expr(
@@ -265,7 +262,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _links(tested.where("a <> b"), terms, similarity).checkpoint()
     further = _towards_hubs(members, links).join(tested, ["a", "b"], "left_anti")
     labels = connected(links.union(_links(further, terms, similarity)).select("a", "b"))
-    open_pairs = _sharing_rare_terms(_undecided(members, labels), terms, rarity, similarity)
+    open_pairs = _sharing_rare_terms(_undecided(members, labels), terms, similarity)
     labels = connected(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
                        .union(_links(open_pairs, terms, similarity).select("a", "b")))
 
