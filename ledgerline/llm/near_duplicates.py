@@ -208,20 +208,22 @@ def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, similarity: floa
             packed = [np.frombuffer(p, _ENTRY) for p in part.column("terms").to_pylist()]
             at = np.repeat(np.arange(len(packed)), [len(p) for p in packed])
             entries = np.concatenate(packed) if packed else np.empty(0, _ENTRY)
-            yield pa.RecordBatch.from_pydict({"id": part.column("id").to_numpy()[at], "class": part.column("class").to_numpy()[at],
-                                              "term": entries["term"].view(np.int64), "weight": entries["weight"]})
+            yield pa.RecordBatch.from_pydict({"id": part.column("id").to_numpy()[at], "term": entries["term"].view(np.int64),
+                                              "weight": entries["weight"]})
 
-    rows = terms.join(undecided, "id").select("id", "class", "terms").mapInArrow(spread, "id long, class long, term long, weight float")
-    known = rows.groupBy("term").agg(F.count("*").alias("docs"), F.min("class").alias("low"), F.max("class").alias("high")).where("docs > 1")
+    rows = terms.join(undecided.select("id"), "id").select("id", "terms").mapInArrow(spread, "id long, term long, weight float")
     # Shingles of one document only come first and lead to no other.
-    rows = rows.join(known.select("term", "docs", (F.col("low") < F.col("high")).alias("shared")), "term", "left")
+    known = rows.groupBy("term").agg(F.count("*").cast("int").alias("docs")).where("docs > 1")
+    rows = rows.join(known, "term", "left")
     order = Window.partitionBy("id").orderBy(F.coalesce("docs", F.lit(1)).desc(), F.desc("term"))
     whole = Window.partitionBy("id")
-    rows = rows.select("id", "class", "term", "shared", F.row_number().over(order).alias("count"),
+    rows = rows.select("id", "term", "docs", F.row_number().over(order).alias("count"),
                        F.sum(F.col("weight").cast("double")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("rest"),
                        F.count("*").over(whole).alias("size"), F.sum(F.col("weight").cast("double")).over(whole).alias("weight"))
     near = f"count >= {similarity}D * size - {_SLACK}D or rest >= {similarity}D * weight - {_SLACK}D"
-    rows = rows.where("shared").where(near).drop("shared").checkpoint()
+    rows = rows.where("docs > 1").where(near).drop("docs").join(undecided, "id").checkpoint()
+    shared = rows.groupBy("term").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("term")
+    rows = rows.join(shared, "term", "left_semi")
     share = similarity / (1 + similarity)
     smaller = rows.where(f"count >= {2 * share}D * size - {_SLACK}D or rest >= {2 * share}D * weight - {_SLACK}D")
     return (smaller.alias("x").join(rows.alias("y"), F.expr(
