@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import holiday_dates, month_start, report_as_of, weekday
 from ..operators import ledger as L
 from ..sources.tables import Tables
-from .delinquency import DEFAULT_AS_OF, active_series, delinquency_snapshot_daily, owed_adjusted_series
+from .delinquency import DEFAULT_AS_OF, active_series, delinquency_snapshot_daily, owed_adjusted_series, snapshot_series
 from .write_offs import WRITE_OFF_TYPE, latest_loans, write_off_totals
 
 MONEY_SUM = "decimal(38,2)"
@@ -136,9 +136,93 @@ def loans_by_representative(loans: DataFrame, applications: DataFrame, represent
         "write_off_rate", F.col("written_off") / F.col("loans"))
 
 
+def roll_forward(loans: DataFrame, bank: DataFrame, adj: DataFrame, as_of: dt.date) -> DataFrame:
+    """The book's balance from month to month: what loans and refinances added, and what payments and write-offs took off.
+
+    Covers loans with a known amount owed. The last closing balance is what they owe less what they
+    have paid, in total. A balance that a refinance takes over leaves in the month of the new loan.
+    """
+    kind = L.PAID
+    newer = Window.partitionBy("business_id").orderBy("rnkactive")
+    owed = (owed_adjusted_series(loans, [as_of]).where("loan_date <= as_of")
+            .withColumn("next_date", F.lag("loan_date").over(newer)).where("owed_adj is not null"))
+    zero = F.lit(0).cast(kind)
+
+    def moves(rows: DataFrame, date: str, **amounts: Column) -> DataFrame:
+        names = ("new_owed", "forwarded", "collected", "written_off", "adjusted")
+        return rows.groupBy(F.trunc(date, "month").cast("date").alias("month")).agg(
+            *[F.sum(F.coalesce(amounts[n].cast(kind), zero)).cast(kind).alias(n) if n in amounts else zero.alias(n) for n in names])
+
+    upto = (F.col("trans_date") <= F.lit(as_of)) & F.col("loan_id").isNotNull()
+    own = owed.select("loan_id")
+    amount = L.net(F.col("amt_paid"), F.col("amt_charged"))
+    # One row per loan and month reaches the join with the loans.
+    month = F.trunc("trans_date", "month").cast("date").alias("trans_date")
+    paid = (L.dedupe(bank.where(upto).select("txn_id", "loan_id", "trans_date", "amt_paid", "amt_charged"), "txn_id")
+            .groupBy("loan_id", month).agg(F.sum(amount).alias("bank")).join(own, "loan_id", "left_semi"))
+    changed = (L.dedupe(adj.where(upto & L.adjustments_kept(adj)), "adj_id").groupBy("loan_id", month).agg(
+        F.sum(F.when(F.col("trans_type") == WRITE_OFF_TYPE, amount)).alias("lost"),
+        F.sum(F.when(F.col("trans_type") != WRITE_OFF_TYPE, amount)).alias("other")).join(own, "loan_id", "left_semi"))
+    found = (moves(owed, "loan_date", new_owed=F.col("owed_adj") + F.col("forwarded_amt"))
+             .union(moves(owed.where("next_date is not null"), "next_date", forwarded=F.col("forwarded_amt")))
+             .union(moves(paid, "trans_date", collected=F.col("bank")))
+             .union(moves(changed, "trans_date", written_off=F.col("lost"), adjusted=F.col("other"))))
+    months = found.agg(F.explode(F.sequence(F.min("month"), F.trunc(F.lit(as_of), "month").cast("date"), F.expr("interval 1 month"))).alias("month"))
+    parts = [c for c in found.columns if c != "month"]
+    table = months.join(found.groupBy("month").agg(*[F.sum(c).alias(c) for c in parts]), "month", "left").select(
+        "month", *[F.coalesce(c, zero).cast(kind).alias(c) for c in parts])
+    change = F.col("new_owed") - F.col("forwarded") - F.col("collected") - F.col("written_off") - F.col("adjusted")
+    # One row per month is left, so one task can add them up.
+    closing = F.sum(change).over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)).cast(kind)
+    table = table.withColumn("closing_balance", closing)
+    return table.select("month", (F.col("closing_balance") - change).cast(kind).alias("opening_balance"), *parts, "closing_balance")
+
+
+def month_ends(as_of: dt.date, first: int = 24, last: int = 13) -> list[dt.date]:
+    """The last weekday of each month from ``first`` to ``last`` months before that of ``as_of``."""
+    out = []
+    for back in range(first, last - 1, -1):
+        index = as_of.year * 12 + as_of.month - back
+        day = dt.date(index // 12, index % 12 + 1, 1) - dt.timedelta(days=1)
+        out.append(day - dt.timedelta(days=max(day.weekday() - 4, 0)))
+    return out
+
+
+def provision(series: DataFrame, adj: DataFrame, as_of: dt.date, past: list[dt.date], within_days: int = 365) -> DataFrame:
+    """Expected loss of each delinquency band of a snapshot, from what the band's loans lost after ``past`` snapshots.
+
+    ``series`` holds the snapshots of all these dates.
+    """
+    lost = L.dedupe(adj.where((F.col("trans_type") == WRITE_OFF_TYPE) & F.col("loan_id").isNotNull())
+                    .select("adj_id", "loan_id", "trans_date", "amt_paid"), "adj_id")
+    # A write-off counts for each past date that it follows closely enough; there are as many rows as dates at most.
+    dates = F.filter(L.dates_array(past), lambda d: (d < F.col("trans_date")) & (F.datediff("trans_date", d) <= within_days))
+    lost = lost.select("loan_id", F.explode(dates).alias("date"), "amt_paid").groupBy("loan_id", "date").agg(F.sum("amt_paid").alias("loss"))
+    now = F.col("date") == F.lit(as_of)
+    balance, loss = F.col("loan_balance").cast("double"), F.coalesce(F.col("loss").cast("double"), F.lit(0.0))
+    bands = series.join(lost, ["loan_id", "date"], "left").groupBy("bins_delinquency").agg(
+        _total(F.when(~now, balance), "double").alias("past_balance"), _total(F.when(~now, loss), "double").alias("past_loss"),
+        F.count_if(now).alias("loans"), _total(F.when(now, balance), "double").alias("loan_balance"))
+    rate = F.try_divide("past_loss", "past_balance")
+    return bands.select("bins_delinquency", "past_balance", "past_loss", rate.alias("loss_rate"), "loans", "loan_balance",
+                        (F.col("loan_balance") * rate).alias("provision"))
+
+
 # ---------------------------------------------------------------- jobs on a folder of tables
 
 
+def portfolio_roll_forward(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return roll_forward(t.loans, t.bank_transactions, t.adjustments, L.to_date(as_of))
+
+
+def loss_provision(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, as_of = Tables(spark, base_dir), L.to_date(as_of)
+    past = month_ends(as_of)
+    series = snapshot_series(spark, t.loans, t.bank_transactions, t.adjustments, [*past, as_of])
+    return provision(series.select("loan_id", "date", "bins_delinquency", "loan_balance"), t.adjustments, as_of, past)
+
+
 def arrears_aging_by_vintage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return aging_by_vintage(delinquency_snapshot_daily(spark, base_dir, as_of))
 
