@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import text_slices
+from ledgerline.llm.hot_keys import join_groups
 from ledgerline.session import new_work_dir, work_root
 
 FRAME_BYTES = 1 << 20
@@ -86,10 +87,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     work_root(pages.sparkSession)
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("text"))
-    ids = rows.where("id is not null").select("id", F.sha1(F.encode("text", "UTF-8")).alias("digest"), F.octet_length("text").alias("size"))
-    latest = (ids.where(F.col("size") >= smallest).groupBy("digest", "size")
-              .agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = ids.join(latest, ["digest", "size"]).where("id <> refers_to").select("id", "refers_to").distinct()
+    rows = rows.withColumn("digest", F.sha1(F.encode("text", "UTF-8")))
+    ids = rows.where("id is not null").select("id", "digest", F.octet_length("text").alias("size"))
+    revisits = (join_groups(ids.where(F.col("size") >= smallest), ["digest", "size"], ["id"],
+                            [F.max("id").alias("refers_to"), F.min("id").alias("least")], "least < refers_to")
+                .where("id <> refers_to").select("id", "digest", "refers_to").distinct())
     index = pa.schema([("id", pa.int64()), ("path", pa.string()), ("frame", pa.int64()), ("frame_bytes", pa.int64()),
                        ("at", pa.int64()), ("record_bytes", pa.int64())])
 
@@ -127,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             out.write(struct.pack(_ENTRY, SKIPPABLE, len(table)) + table)
             out.close()
 
-    return rows.join(revisits, "id", "left").select("id", "url", "text", "refers_to").mapInArrow(write, INDEX).checkpoint()
+    return rows.join(revisits, ["id", "digest"], "left").select("id", "url", "text", "refers_to").mapInArrow(write, INDEX).checkpoint()
 
 
 def _open(path: str):

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.hot_keys import join_groups
 from ledgerline.session import work_root
 
 #: White space that equality ignores.
@@ -31,48 +32,53 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per row of ``docs``: the id, ``keep_id`` (of equal texts the one
     with the most code points before normalisation, then the smallest id),
-    ``group_size`` and ``kept``.
+    ``group_size``, ``kept`` and ``text_sha256``, the digest of the text that was compared.
 
     * Texts are equal when they agree after white space is deleted; null, empty and blank texts are equal.
-    * Rows that repeat an id are counted each and share one decision.
+    * Rows that repeat an id and text are counted each and share one decision. An id on different texts
+      stands in the group of each; the digest tells such rows apart.
     * A row without an id is its own group and is kept, with a null ``keep_id``.
     * Other columns, whatever their names, are ignored. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    ids = docs.select(F.col(id_col).alias("id"))
-    left = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.length(F.coalesce(text_col, F.lit(""))).alias("size"),
-        F.encode(normalised(F.col(text_col)), "UTF-8").alias("rest"), F.lit(None).cast(ids.schema["id"].dataType).alias("group"))
-    ended, block = [], FIRST_BLOCK
-    while True:
-        split = left.select("id", "size", "group", F.substring("rest", 1, block).alias("head"),
-                            (F.length("rest") <= block).alias("over"), "rest")
-        groups = (split.groupBy("group", "head", "over").agg(F.min("id").alias("next"), F.count("*").alias("n"))
-                  .where("n > 1").drop("n"))
-        same = (split.alias("s").join(groups.alias("g"), F.expr("s.head = g.head and s.over = g.over and s.group <=> g.group"))
-                .select("id", "size", F.col("next").alias("group"), "s.over",
-                        F.when(~F.col("s.over"), F.expr(f"substring(rest, {block + 1})")).alias("rest"))
-                .checkpoint())
-        ended.append(same.where("over").select("id", "size", "group"))
-        left = same.where("not over").select("id", "size", "rest", "group")
-        if left.isEmpty():
-            break
+    work_root(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.length(F.coalesce(text_col, F.lit(""))).alias("size"),
+                        F.encode(normalised(F.col(text_col)), "UTF-8").alias("rest")).withColumn("text_sha256", F.sha2("rest", 256))
+    row = ["id", "text_sha256"]
+    # Beginnings are short: whole texts travel only where another text begins alike.
+    rows = texts.select(*row, "size", *_split(FIRST_BLOCK)).checkpoint()
+    same = _alike(rows, ["head", "over"]).checkpoint()
+    ended, block = [same.where("over")], FIRST_BLOCK
+    left = (texts.join(same.where("not over").select(*row, "group").distinct(), row)
+            .withColumn("rest", F.expr(f"substring(rest, {block + 1})")).checkpoint())
+    while not left.isEmpty():
         block *= GROWTH
+        same = (_alike(left.select("*", *_split(block)), ["group", "head", "over"])
+                .withColumn("rest", F.when(~F.col("over"), F.expr(f"substring(rest, {block + 1})"))).checkpoint())
+        ended.append(same.where("over"))
+        left = same.where("not over").drop("over")
     # A label can recur at another depth, where a shorter text with the same beginning has ended.
-    copies = reduce(DataFrame.union, [e.withColumn("depth", F.lit(i)) for i, e in enumerate(ended)])
-    best = copies.groupBy("depth", "group").agg(
-        F.min(F.struct((-F.col("size")).alias("size"), "id")).alias("best"), F.count("*").alias("group_size"))
-    named = (copies.join(best, ["depth", "group"])
-             .select("id", F.col("best.id").alias("keep_id"), "group_size").distinct())
-    return ids.join(named, "id", "left").select(
+    copies = reduce(DataFrame.union, [e.select(*row, "size", "group", F.lit(i).alias("depth")) for i, e in enumerate(ended)])
+    best = F.min(F.struct((-F.col("size")).alias("size"), "id"))["id"].alias("keep_id")
+    named = (join_groups(copies, ["depth", "group"], row, [best, F.count("*").alias("group_size")])
+             .select(*row, "keep_id", "group_size").distinct())
+    return rows.select(row).join(named, row, "left").select(
         F.col("id").alias(id_col), F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"), "text_sha256")
+
+
+def _split(block: int) -> list[Column]:
+    """The next bytes of a text and whether it ends with them."""
+    return [F.substring("rest", 1, block).alias("head"), (F.length("rest") <= block).alias("over")]
+
+
+def _alike(split: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose next bytes another row of their group has too, with ``group`` named after one of them."""
+    found = join_groups(split.where("id is not null"), keys, ["id", "text_sha256"],
+                        [F.min(F.struct("id", "text_sha256")).alias("next"), F.count("*").alias("n")], "n > 1")
+    return found.drop("group", "head", "n").withColumnRenamed("next", "group")
 
 
 def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The document that stands for each group of equal texts, with the SHA-256 of the text that was compared."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    digests = docs.select("doc_id", F.sha2(F.encode(normalised(F.col("text")), "UTF-8"), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))
