@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import text_slices
 from ledgerline.llm.components import connected
+from ledgerline.llm.hot_keys import join_groups
 from ledgerline.llm.shingles import mix, shingles
 from ledgerline.llm.weighted_sampling import seeds, signature, weighted_jaccard
 from ledgerline.session import work_root
@@ -174,24 +175,27 @@ def _links(pairs: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
     return both.select("a", "b", "p", "q").mapInArrow(verify, "a long, b long, similarity double")
 
 
-def _towards_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+def _shared_bands(members: DataFrame) -> DataFrame:
+    """``band``, ``key``, ``id`` and ``members`` for every place of a document in a band with others."""
+    rows = members.select("id", F.posexplode("bands").alias("band", "key"))
+    return join_groups(rows, ["band", "key"], ["id"], [F.count("*").alias("members")], "members > 1")
+
+
+def _towards_hubs(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs of each band's best-linked document with the other members."""
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    rows = (members.join(degree, "id", "left")
-            .select("id", F.coalesce("degree", F.lit(0)).alias("degree"), F.posexplode("bands").alias("band", "key")))
-    hubs = (rows.groupBy("band", "key").agg(F.max(F.struct("degree", "id")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("band", "key", F.col("hub.id").alias("hub")))
-    return (rows.join(hubs, ["band", "key"]).where("id <> hub")
+    rows = shared.join(degree, "id", "left").select("band", "key", "id", F.coalesce("degree", F.lit(0)).alias("degree"))
+    best = F.max(F.struct("degree", "id"))["id"].alias("hub")
+    return (join_groups(rows, ["band", "key"], ["id"], [best]).where("id <> hub")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
-def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _undecided(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """``id`` and ``class`` of the documents in bands that hold several classes and were not compared in full."""
-    rows = (members.join(labels.withColumnRenamed("node", "id"), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("class"), F.posexplode("bands").alias("band", "key")))
-    mixed = (rows.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-             .where("low < high and n > 2").select("band", "key"))
-    return rows.join(mixed, ["band", "key"], "left_semi").select("id", "class").distinct()
+    rows = (shared.where("members > 2").join(labels.withColumnRenamed("node", "id"), "id", "left")
+            .select("band", "key", "id", F.coalesce("component", "id").alias("class")))
+    return join_groups(rows, ["band", "key"], ["id"], [F.min("class").alias("low"), F.max("class").alias("high")],
+                       "low < high").select("id", "class").distinct()
 
 
 def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
@@ -243,7 +247,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     * Texts with the same words share a class without being compared.
     * Texts that are null, empty or blank, and rows without an id, are classes of their own.
     * A text of fewer than five words has one shingle of all its words.
-    * Rows that repeat an id and text share one class and are counted each.
+    * Rows that repeat an id and text share one class and are counted each. Rows of an id that stands
+      on texts with different words are all kept, with that id as their class.
     * Other columns, whatever their names, are ignored. An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -254,23 +259,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = _sketches(named, rarity).checkpoint()
     copies = (sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
               .select("digest", "first"))
-    first = sketches.join(copies, "digest", "left").select("id", F.coalesce("first", "id").alias("first"), "bands")
+    first = sketches.join(copies, "digest", "left").select("id", "digest", F.coalesce("first", "id").alias("first"), "bands")
     members = first.where("id = first").select("id", "bands")
 
     tested = _neighbours(members).checkpoint()
     wanted = tested.select(F.col("a").alias("id")).union(tested.select(F.col("b").alias("id"))).distinct()
-    members = members.join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    shared = _shared_bands(members.join(wanted, "id", "left_semi").dropDuplicates(["id"])).checkpoint()
     terms = _term_sets(named, wanted, rarity).checkpoint()
     links = _links(tested.where("a <> b"), terms, similarity).checkpoint()
-    further = _towards_hubs(members, links).join(tested, ["a", "b"], "left_anti")
+    further = _towards_hubs(shared, links).join(tested, ["a", "b"], "left_anti")
     labels = connected(links.union(_links(further, terms, similarity)).select("a", "b"))
-    open_pairs = _sharing_rare_terms(_undecided(members, labels), terms, similarity)
+    open_pairs = _sharing_rare_terms(_undecided(shared, labels).checkpoint(), terms, similarity)
     labels = connected(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
                        .union(_links(open_pairs, terms, similarity).select("a", "b")))
 
-    classes = (first.select("id", "first").distinct()
+    name = F.xxhash64("digest")
+    classes = (first.groupBy("id").agg(F.min("first").alias("first"), (F.min(name) < F.max(name)).alias("several"))
                .join(labels.withColumnRenamed("node", "first"), "first", "left")
-               .select("id", F.coalesce("component", "first").alias("class_id")))
+               .select("id", F.when(F.col("several"), F.col("id")).otherwise(F.coalesce("component", "first")).alias("class_id")))
     rows = docs.select("id").join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
     sizes = rows.where("class_id is not null").groupBy("class_id").agg(F.count("*").alias("class_size"))
     return rows.join(sizes, "class_id", "left").select(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_duplicates, fingerprints, line_dedup, mixing, near_duplicates
+from ledgerline.llm.hot_keys import join_groups
 
 SCHEMA = "doc_id long, text string, source string, id long, size string, name string, n_chars int"
 
@@ -41,6 +42,22 @@ def test_exact_duplicates_keep_the_longest_original(spark):
     assert exact_duplicates.exact_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_id_on_different_texts_loses_none(spark):
+    texts = [(1, "a"), (1, "b"), (2, "a "), (3, "b")]
+    got = exact_duplicates.exact_duplicates(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == [(1, 1, 2, True), (1, 2, 2, False), (2, 2, 2, True), (3, 1, 2, False)]
+    near = near_duplicates.near_duplicates(frame(spark, [*texts, (0, "b"), (4, "c")])).collect()
+    kept = {r.doc_id for r in near if r.kept}
+    assert len(near) == 6 and {"a", "b", "c"} == {t.strip() for i, t in [*texts, (0, "b"), (4, "c")] if i in kept}
+    assert all(r.kept for r in near if r.doc_id == 1)
+
+
+def test_large_groups_get_their_facts_in_many_tasks(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") < 4000, 0).when(F.col("id") < 4990, F.col("id")).alias("key"), "id")
+    got = join_groups(rows, ["key"], ["id"], [F.count("*").alias("n"), F.max("id").alias("last")], "n > 1").collect()
+    assert sorted((r.id, r.n, r["last"]) for r in got) == [(i, 4000, 3999) for i in range(4000)]
+
+
 def jaccard(a, b):
     def terms(t):
         w = t.lower().split()
