@@ -43,7 +43,8 @@ RARITY = 0.25
 
 #: Allowance for rounding when sums of weights are compared with a bound.
 _SLACK = 1e-3
-_ENTRY = np.dtype([("term", np.uint64), ("weight", np.float32)])
+#: Bytes of a shingle and its count in a packed set.
+_TERM, _COUNT = 8, 4
 
 
 def _distinct(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -84,6 +85,18 @@ def _weighted(terms: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.n
     return counts.astype(np.float32) * rarity[(terms % np.uint64(len(rarity))).astype(np.int64)]
 
 
+def _packed(terms: np.ndarray, counts: np.ndarray) -> bytes:
+    """All shingles, then all counts: these are mostly 1 and shrink to nothing when shuffles are compressed."""
+    return terms.tobytes() + counts.astype(np.uint32).tobytes()
+
+
+def _unpacked(packed: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles and their weights."""
+    n = len(packed) // (_TERM + _COUNT)
+    terms = np.frombuffer(packed, np.uint64, n)
+    return terms, _weighted(terms, np.frombuffer(packed, np.uint32, n, n * _TERM), rarity)
+
+
 def _sketches(docs: DataFrame, rarity) -> DataFrame:
     """``id``, a digest of the shingles, and one hash per band for every document that has words."""
     def sketch(batches):
@@ -140,31 +153,28 @@ def _neighbours(members: DataFrame) -> DataFrame:
             .mapInArrow(follow, "a long, b long").distinct())
 
 
-def _term_sets(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
-    """Weighted shingles, in order, of the documents in ``wanted``."""
+def _term_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Packed shingles, in order, of the documents in ``wanted``."""
     def pack(batches):
         for part in text_slices(batches, "text"):
             ids, packed = [], []
             for i, terms, counts in _distinct(part):
-                entries = np.empty(len(terms), _ENTRY)
-                entries["term"], entries["weight"] = terms, _weighted(terms, counts, rarity.value)
                 ids.append(i)
-                packed.append(entries.tobytes())
+                packed.append(_packed(terms, counts))
             yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(ids, pa.int64())),
                                               pa.array(packed, pa.binary())], ["id", "terms"])
 
     return docs.join(wanted, "id", "left_semi").mapInArrow(pack, "id long, terms binary").dropDuplicates(["id"])
 
 
-def _links(pairs: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, terms: DataFrame, rarity, similarity: float) -> DataFrame:
     """The pairs whose exact Jaccard similarity, weighted or plain, reaches the threshold."""
     def verify(batches):
         # A long document can stand in many pairs: hold the shingles of a few at a time.
         for batch in (part for half in text_slices(batches, "p") for part in text_slices([half], "q")):
             a, b, score = [], [], []
             for x, y, p, q in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "p", "q"))):
-                p, q = np.frombuffer(p, _ENTRY), np.frombuffer(q, _ENTRY)
-                found = max(weighted_jaccard(p["term"], p["weight"], q["term"], q["weight"]))
+                found = max(weighted_jaccard(*_unpacked(p, rarity.value), *_unpacked(q, rarity.value)))
                 if found >= similarity:
                     a.append(x), b.append(y), score.append(found)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()),
@@ -198,7 +208,7 @@ def _undecided(shared: DataFrame, labels: DataFrame) -> DataFrame:
                        "low < high").select("id", "class").distinct()
 
 
-def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, similarity: float) -> DataFrame:
+def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, rarity, similarity: float) -> DataFrame:
     """All pairs of documents of different classes that can reach the threshold.
 
     The shingles of every document stand in one order: those that the fewest of these
@@ -209,11 +219,9 @@ def _sharing_rare_terms(undecided: DataFrame, terms: DataFrame, similarity: floa
     """
     def spread(batches):
         for part in text_slices(batches, "terms"):
-            packed = [np.frombuffer(p, _ENTRY) for p in part.column("terms").to_pylist()]
-            at = np.repeat(np.arange(len(packed)), [len(p) for p in packed])
-            entries = np.concatenate(packed) if packed else np.empty(0, _ENTRY)
-            yield pa.RecordBatch.from_pydict({"id": part.column("id").to_numpy()[at], "term": entries["term"].view(np.int64),
-                                              "weight": entries["weight"]})
+            for doc, packed in zip(part.column("id").to_pylist(), part.column("terms").to_pylist()):
+                found, weights = _unpacked(packed, rarity.value)
+                yield pa.RecordBatch.from_pydict({"id": np.full(len(found), doc), "term": found.view(np.int64), "weight": weights})
 
     rows = terms.join(undecided.select("id"), "id").select("id", "terms").mapInArrow(spread, "id long, term long, weight float")
     # Shingles of one document only come first and lead to no other.
@@ -265,13 +273,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tested = _neighbours(members).checkpoint()
     wanted = tested.select(F.col("a").alias("id")).union(tested.select(F.col("b").alias("id"))).distinct()
     shared = _shared_bands(members.join(wanted, "id", "left_semi").dropDuplicates(["id"])).checkpoint()
-    terms = _term_sets(named, wanted, rarity).checkpoint()
-    links = _links(tested.where("a <> b"), terms, similarity).checkpoint()
+    terms = _term_sets(named, wanted).checkpoint()
+    links = _links(tested.where("a <> b"), terms, rarity, similarity).checkpoint()
     further = _towards_hubs(shared, links).join(tested, ["a", "b"], "left_anti")
-    labels = connected(links.union(_links(further, terms, similarity)).select("a", "b"))
-    open_pairs = _sharing_rare_terms(_undecided(shared, labels).checkpoint(), terms, similarity)
+    labels = connected(links.union(_links(further, terms, rarity, similarity)).select("a", "b"))
+    open_pairs = _sharing_rare_terms(_undecided(shared, labels).checkpoint(), terms, rarity, similarity)
     labels = connected(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                       .union(_links(open_pairs, terms, similarity).select("a", "b")))
+                       .union(_links(open_pairs, terms, rarity, similarity).select("a", "b")))
 
     name = F.xxhash64("digest")
     classes = (first.groupBy("id").agg(F.min("first").alias("first"), (F.min(name) < F.max(name)).alias("several"))
