@@ -155,3 +155,9 @@ def test_ids_made_from_headings_stay_in_the_article():
     page = """<article><h2 id="search-for-meaning">Search for meaning</h2><section id="related-work"><p>Others</p></section>
 <div class="related-posts">no</div><div class="share">no</div><section id="comments">no</section><p id="notice-of-change">last</p></article>"""
     assert page_text.page_blocks(page).texts == ["Search for meaning", "Others", "last"]
+
+
+def test_archives_keep_both_payloads_of_one_id(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "b"), (5, "u", "a")], "page_id long, url string, html string")
+    got = archives.read_archives(archives.write_archives(pages, new_work_dir(spark, "archives"))).collect()
+    assert sorted((r.id, r.refers_to or 0, bytes(r.payload or b"")) for r in got) == [(1, 0, b"b"), (1, 5, b""), (5, 0, b"a")]
