@@ -2,6 +2,7 @@
 must neither lose nor repeat rows."""
 
 import datetime as dt
+import decimal
 import os
 import uuid
 
@@ -17,6 +18,22 @@ def _base():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+def _deliver(spark, folder, name, *files):
+    """Add Parquet files with these rows to a table."""
+    from ledgerline.sources.tables import SCHEMAS
+
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def _bank_row(txn_id, loan_id, paid, day=3):
+    return (txn_id, loan_id, dt.date(2020, 8, day), dt.datetime(2020, 8, day), decimal.Decimal(paid), None, "ACH", None)
+
+
+def _batches(query):
+    return sum(p.numInputRows > 0 for p in query.recentProgress)
+
+
 def test_upload_type_is_checked(spark):
     import pytest
 
@@ -119,6 +136,20 @@ def test_bank_stream_restart_neither_loses_nor_repeats(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_bank_stream_takes_waiting_files_in_one_batch(spark):
+    work = new_work_dir(spark, "test-files")
+    loans = spark.createDataFrame([(7,), (8,)], "loan_id long")
+    _deliver(spark, work, "bank_transactions", [_bank_row(1, 7, 10), _bank_row(2, 99, 10)], [_bank_row(1, 7, 10), _bank_row(3, None, 10)],
+             [_bank_row(4, 8, 10, day=31)])
+    assert _batches(ST.ingest_bank_stream(spark, work, loans, f"{work}/out", f"{work}/_cp")) == 1
+    # Later files repeat rows of earlier ones, accepted and rejected, and bring one that is late.
+    _deliver(spark, work, "bank_transactions", [_bank_row(4, 8, 10, day=31), _bank_row(2, 99, 10)], [_bank_row(5, 7, 10, day=1)])
+    assert _batches(ST.ingest_bank_stream(spark, work, loans, f"{work}/out", f"{work}/_cp")) == 1
+    assert sorted(r.txn_id for r in spark.read.parquet(f"{work}/out/bank_transactions").collect()) == [1, 4, 5]
+    rejected = spark.read.parquet(f"{work}/out/bank_transactions_quarantine").collect()
+    assert sorted((r.txn_id, r.reject_reason) for r in rejected) == [(2, "unknown loan_id"), (3, "null loan_id")]
+
+
 def test_paid_stream_equals_batch(spark):
     base = _base()
     got = sorted(map(tuple, ST.paid_to_date_stream(spark, base).collect()))
