@@ -157,6 +157,21 @@ def test_paid_stream_equals_batch(spark):
     assert got == want
 
 
+def test_paid_stream_takes_waiting_files_in_one_batch(spark):
+    work, name = new_work_dir(spark, "test-files"), f"paid_{uuid.uuid4().hex[:8]}"
+    before = {key: spark.conf.get(key, None) for key in ST.STATE_ON_DISK}
+    _deliver(spark, work, "bank_transactions", [_bank_row(1, 7, 10)], [_bank_row(1, 7, 10), _bank_row(2, 8, 5)], [_bank_row(3, 7, 1)])
+    _deliver(spark, work, "adjustments", [(1, 70, 7, dt.date(2020, 8, 3), 12, decimal.Decimal(2), None)])
+    out = (name, f"{work}/out", f"{work}/_cp")
+    assert _batches(ST.paid_totals_stream(spark, work, "2020-08-14", *out)) == 1
+    assert sorted((r.loan_id, r.paid_amt_to_date) for r in spark.table(name).collect()) == [(7, 13), (8, 5)]
+    # After a restart, copies of counted rows change nothing and late rows reach their loan.
+    _deliver(spark, work, "bank_transactions", [_bank_row(2, 8, 5)], [_bank_row(4, 8, 3, day=1)])
+    assert _batches(ST.paid_totals_stream(spark, work, "2020-08-14", *out)) == 1
+    assert sorted((r.loan_id, r.paid_amt_to_date) for r in spark.table(name).collect()) == [(7, 13), (8, 8)]
+    assert {key: spark.conf.get(key, None) for key in ST.STATE_ON_DISK} == before
+
+
 def test_application_count_stream_equals_batch(spark):
     from ledgerline.sources.tables import Tables
 
