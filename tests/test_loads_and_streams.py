@@ -182,6 +182,23 @@ def test_application_count_stream_equals_batch(spark):
     assert got == want and got
 
 
+def test_application_counts_take_waiting_files_in_one_batch(spark):
+    work, name = new_work_dir(spark, "test-files"), f"counts_{uuid.uuid4().hex[:8]}"
+    _deliver(spark, work, "accounts", [(1, None, 11, None, None, None), (2, None, 12, None, None, None)])
+    _deliver(spark, work, "industries", [(11, 1, 5, "a", "b"), (12, 1, 6, "a", "c")])
+
+    def application(app_id, acct_id, day):
+        return (app_id, acct_id, None, None, None, dt.datetime(2020, 8, day, 9), *[None] * 8)
+
+    _deliver(spark, work, "applications", [application(1, 1, 3)], [application(2, 1, 3), application(3, 9, 3)], [application(4, 2, 4)])
+    out = (name, f"{work}/out", f"{work}/_cp")
+    assert _batches(ST.application_count_stream(spark, work, *out)) == 1
+    _deliver(spark, work, "applications", [application(5, 2, 3)], [application(6, 1, 3)])
+    assert _batches(ST.application_count_stream(spark, work, *out)) == 1
+    assert sorted(map(tuple, spark.table(name).collect())) == [
+        (dt.date(2020, 8, 3), 5, 3), (dt.date(2020, 8, 3), 6, 1), (dt.date(2020, 8, 4), 6, 1)]
+
+
 def test_roll_rates_conserve_loans(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     frm, to = dt.date(2020, 7, 15), dt.date(2020, 8, 14)
