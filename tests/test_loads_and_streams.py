@@ -199,6 +199,15 @@ def test_application_counts_take_waiting_files_in_one_batch(spark):
         (dt.date(2020, 8, 3), 5, 3), (dt.date(2020, 8, 3), 6, 1), (dt.date(2020, 8, 4), 6, 1)]
 
 
+def test_application_counts_do_not_broadcast_accounts(spark, capsys):
+    from ledgerline.sources.tables import Tables
+
+    t = Tables(spark, _base())
+    ST.application_counts(t.applications, t.accounts, t.industries).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [acct_id" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_roll_rates_conserve_loans(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     frm, to = dt.date(2020, 7, 15), dt.date(2020, 8, 14)
