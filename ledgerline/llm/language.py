@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +25,8 @@ TRAINING_TEXTS = 40_000
 #: Result for texts without a letter.
 UNKNOWN = "und"
 
+#: Texts are compared so many runs of letters at a time, taken from so many bytes of text.
+_BLOCK, _SLICE = 1024, 1_000_000
 _GAP = np.uint64(0x1FFFFF)
 _LETTER: dict[str, np.ndarray] = {}
 
@@ -78,8 +79,9 @@ def language_vectors(labelled: DataFrame, dimensions: int = DIMENSIONS) -> DataF
                 runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
                 total = np.bincount(at, np.concatenate([w for _, w in found]))
                 for start in range(0, len(runs), 4096):
-                    sums[lang] = (sums.get(lang, 0) + total[start:start + 4096].astype(np.float32)
-                                  @ run_vectors(runs[start:start + 4096], dimensions).astype(np.float32))
+                    weight, signs = total[start:start + 4096].astype(np.float32), run_vectors(runs[start:start + 4096], dimensions)
+                    sums[lang] = sums.get(lang, 0) + np.concatenate(
+                        [weight @ signs[:, d:d + 256].astype(np.float32) for d in range(0, dimensions, 256)])
         for lang, vector in sums.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang], "vector": [np.asarray(vector, np.float64)]})
 
@@ -109,19 +111,18 @@ def compared(vectors: dict[str, np.ndarray]):
     if names:
         matrix = np.stack([vectors[n] / max(np.linalg.norm(vectors[n]), 1e-12) for n in names], axis=1).astype(np.float32)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def compare(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
-            best = np.full(len(series), UNKNOWN, object)
-            score = np.zeros(len(series))
+    @F.arrow_udf("lang_pred string, score double")
+    def compare(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            best = np.full(len(column), UNKNOWN, object)
+            score = np.zeros(len(column))
             done = 0
-            column = pa.RecordBatch.from_pydict({"text": pa.Array.from_pandas(series, type=pa.string())})
-            for part in text_slices([column], "text") if names else ():
+            for part in text_slices([pa.RecordBatch.from_arrays([column], ["text"])], "text", _SLICE) if names else ():
                 found = list(letter_runs(part.column("text")))
                 if found:
                     runs, at = np.unique(np.concatenate([r for _, r, _ in found]), return_inverse=True)
-                    near = np.concatenate([run_vectors(runs[s:s + 4096]).astype(np.float32) @ matrix
-                                           for s in range(0, len(runs), 4096)])
+                    near = np.concatenate([run_vectors(runs[s:s + _BLOCK]).astype(np.float32) @ matrix
+                                           for s in range(0, len(runs), _BLOCK)])
                     counts = np.concatenate([c for _, _, c in found]).astype(np.float64)
                     starts = np.cumsum([0] + [len(r) for _, r, _ in found])[:-1]
                     dots = np.add.reduceat(near[at] * counts[:, None], starts)
@@ -130,7 +131,7 @@ def compared(vectors: dict[str, np.ndarray]):
                     best[rows] = np.array(names, object)[dots.argmax(axis=1)]
                     score[rows] = np.clip(dots.max(axis=1) / sizes, 0, 1)
                 done += part.num_rows
-            yield pd.DataFrame({"lang_pred": best, "score": score})
+            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return compare
 

@@ -43,6 +43,8 @@ RARITY = 0.25
 
 #: Allowance for rounding when sums of weights are compared with a bound.
 _SLACK = 1e-3
+#: Bytes of text whose shingles are held at once.
+_SLICE = 1_000_000
 #: Bytes of a shingle and its count in a packed set.
 _TERM, _COUNT = 8, 4
 
@@ -64,7 +66,7 @@ def shingle_rarity(docs: DataFrame, slots: int = SLOTS) -> np.ndarray:
     def count(batches):
         table = np.zeros(slots, np.int64)
         rows = 0
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", _SLICE):
             rows += part.num_rows
             found = [terms for _, terms, _ in _distinct(part)]
             if found:
@@ -102,7 +104,7 @@ def _sketches(docs: DataFrame, rarity) -> DataFrame:
     def sketch(batches):
         seed = seeds(BANDS * ROWS)
         order = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", _SLICE):
             ids, digests, bands = [], [], []
             names = part.column("id")
             for i, terms, counts in _distinct(part):
@@ -156,7 +158,7 @@ def _neighbours(members: DataFrame) -> DataFrame:
 def _term_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Packed shingles, in order, of the documents in ``wanted``."""
     def pack(batches):
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", _SLICE):
             ids, packed = [], []
             for i, terms, counts in _distinct(part):
                 ids.append(i)

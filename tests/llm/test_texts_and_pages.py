@@ -3,7 +3,9 @@
 import itertools
 import random
 import textwrap
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import zstandard
@@ -38,6 +40,19 @@ def test_rare_language_is_learned_beside_a_common_one(spark):
     assert set(vectors) == {"en", "de"}
 
 
+def test_languages_are_compared_in_little_memory(spark):
+    r = random.Random(1)
+    texts = pa.array(["".join(r.choices("abcdefghijklmnopqrstuvwxyz ", k=2000)) for _ in range(2000)])
+    vectors = language.train(spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de")], "text string, lang string"))
+    compare = language.compared(vectors).func
+    next(compare(iter([texts[:1]])))
+    tracemalloc.start()
+    found = list(compare(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in found] == [2000] and peak < 120e6
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     vocabulary = pieces.load_vocabulary(pieces.model_path())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
